@@ -47,3 +47,21 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
         return reader.jdbc(url, table, column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions)
     return reader.jdbc(url, table)
+
+
+def list_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the Parquet tables stored in a folder (``<name>.parquet`` entries)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(path):
+        entry = status.getPath().getName()
+        if entry.endswith(".parquet"):
+            names.append(entry[: -len(".parquet")])
+    return sorted(names)
+
+
+def list_catalog_tables(spark: SparkSession, database: str) -> list[str]:
+    """Names of a catalog database's tables, leaving out temporary views."""
+    return [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
