@@ -239,3 +239,15 @@ def run_monthly_hires_by_department(spark: SparkSession, folder: str) -> DataFra
 def run_quarter_over_quarter_change(spark: SparkSession, folder: str) -> DataFrame:
     return quarter_over_quarter_change(read_table(spark, folder, "hired_employees"))
 
+
+
+def run_hires_by_quarter_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarterly report as JSON Lines and return each row beside its JSON text."""
+    from talentgrid.session import run_folder
+
+    rows = hires_by_quarter_json(*_tables(spark, folder, "hired_employees", "departments", "jobs"))
+    target = f"{run_folder(spark, 'hires_by_quarter_json')}/hires_by_quarter.jsonl"
+    rows.write.parquet(f"{target}.rows")
+    written = spark.read.parquet(f"{target}.rows")
+    written.select("json").write.text(target)
+    return written
