@@ -36,7 +36,8 @@ def split_fields(text: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Remove the surrounding quotes of a quoted field and undouble its quotes."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(QUOTED_PATTERN), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = field.startswith('"') & field.rlike(QUOTED_PATTERN)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def null_token_to_null(field: Column) -> Column:
@@ -49,6 +50,11 @@ def parse_fields(text: Column) -> Column:
     return F.transform(split_fields(text), lambda f: null_token_to_null(unquote(f)))
 
 
+def field_value(raw_fields: Column, position: int) -> Column:
+    """The value of one field (0-based) of a split line: unquoted, null tokens as NULL, NULL if missing."""
+    return null_token_to_null(unquote(F.get(raw_fields, position)))
+
+
 def is_integer_field(value: Column) -> Column:
     """NULL fields pass; other text must be an integer that fits in 64 bits."""
     digits = F.regexp_extract(value, INTEGER_PATTERN, 1)

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date, optional 'T' or space then hh:mm with optional :ss and fraction, then an
-# optional 'Z' or +-hh:mm offset.
+# optional 'Z' or +-hh:mm offset. Group 1 is the date and clock as written.
 READABLE_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(?:Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)(?:Z|[+-]\d{2}:\d{2})?$"
 )
 
 
@@ -35,11 +35,8 @@ def local_time(text: Column | str) -> Column:
     A text that has the right shape but names no real date or clock
     (``2021-02-30``, ``24:00``) is not readable.
     """
-    t = _col(text)
-    date_part = F.regexp_extract(t, READABLE_PATTERN, 1)
-    clock_part = F.regexp_extract(t, READABLE_PATTERN, 2)
-    wall = F.when(clock_part == "", date_part).otherwise(F.concat_ws(" ", date_part, clock_part))
-    return F.when(t.rlike(READABLE_PATTERN), wall.try_cast("timestamp_ntz"))
+    # One regex pass: a text that does not match extracts '' and casts to NULL.
+    return F.regexp_extract(_col(text), READABLE_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def is_unreadable(text: Column | str) -> Column:

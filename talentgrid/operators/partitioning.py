@@ -1,0 +1,21 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame, keys: list[str], minimum: int | None = None) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than there are cores.
+
+    CPU-heavy per-row work (CSV field rules, JSON validation) on a table that
+    is a single file would otherwise run in one task. Large inputs already come
+    in many partitions and are left as they are, so this never adds a shuffle
+    at scale. Rows are hashed on ``keys`` (unique per row), which spreads them
+    evenly and deterministically without the local sort a round-robin needs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = minimum or cores
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *keys)

@@ -10,6 +10,7 @@ report shows where that happens.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,17 +64,23 @@ def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) ->
     Loaded rows are appended to ``root/<table>``; verdicts go to
     ``root/delivery_verdicts`` and rejecting lines to ``root/csv_quarantine``.
     The verdicts are written first and read back, so the appends and the
-    quarantine join against one stored verdict table.
+    quarantine join against one stored verdict table; the lines are parsed once.
     """
     load = DeliveryLoad(deliveries)
-    verdicts_path = f"{root}/delivery_verdicts"
-    load.verdicts.write.mode("errorifexists").parquet(verdicts_path)
-    verdicts = spark.read.parquet(verdicts_path)
-    loaded = loaded_lines(load.lines, verdicts)
-    for table in registry.table_names():
-        rows = typed_rows(loaded, table).select(*registry.columns(table))
-        rows.write.mode("append").parquet(f"{root}/{table}")
-    load.bad_lines().write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
+    # The verdicts, three appends and the quarantine all read the parsed lines;
+    # keep them for the duration of the load (lost blocks are recomputed).
+    lines = load.lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        verdicts_path = f"{root}/delivery_verdicts"
+        delivery_verdicts(lines).write.mode("errorifexists").parquet(verdicts_path)
+        verdicts = spark.read.parquet(verdicts_path)
+        loaded = loaded_lines(lines, verdicts)
+        for table in registry.table_names():
+            rows = typed_rows(loaded, table).select(*registry.columns(table))
+            rows.write.mode("append").parquet(f"{root}/{table}")
+        bad_lines(lines).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
+    finally:
+        lines.unpersist()
     return verdicts
 
 

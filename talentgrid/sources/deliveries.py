@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from talentgrid import registry
 from talentgrid.functions.csv_fields import (
     base_name,
+    field_value,
     integer_value,
     is_integer_field,
-    parse_fields,
     routed_table,
+    split_fields,
     strip_carriage_return,
 )
 
+from talentgrid.operators.partitioning import spread_if_narrow
+
 MAX_COLUMNS = max(len(cols) for cols in registry.REGISTRY.values())
 
 
@@ -46,14 +49,15 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     and ``bad``.
     """
     text = strip_carriage_return(F.col("line"))
-    lines = deliveries.select(
+    lines = spread_if_narrow(deliveries, ["delivery_id", "line_no"]).select(
         "delivery_id", "bucket", "object_name", "arrived_at", "line_no", "line",
         routed_table(F.col("object_name")).alias("table_name"),
         base_name(F.col("object_name")).alias("base_name"),
         (text == "").alias("blank"),
-        F.when(text != "", parse_fields(text)).alias("_fields"),
+        F.when(text != "", split_fields(text)).alias("_fields"),
     )
-    field_cols = [F.get(F.col("_fields"), i).alias(f"f{i + 1}") for i in range(MAX_COLUMNS)]
+    # Per-position expressions (compiled) on one split of the line.
+    field_cols = [field_value(F.col("_fields"), i).alias(f"f{i + 1}") for i in range(MAX_COLUMNS)]
     lines = lines.select("*", F.size("_fields").alias("_n"), *field_cols).drop("_fields")
 
     width = _per_table({t: F.lit(len(c)) for t, c in registry.REGISTRY.items()}, F.lit(None))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from talentgrid import registry
 from talentgrid.functions import json_rows as J
+from talentgrid.operators.partitioning import spread_if_narrow
 from talentgrid.session import duplicate_json_keys_allowed
 
 
@@ -41,7 +42,7 @@ def parse_requests(spark: SparkSession, requests: DataFrame) -> DataFrame:
     ``verdict``, ``error_row``, ``error_column`` and ``message``.
     """
     with duplicate_json_keys_allowed(spark):
-        parsed = requests.select(
+        parsed = spread_if_narrow(requests, ["request_id"]).select(
             "*",
             F.expr("try_parse_json(body)").alias("_v"),
             F.from_json(F.col("body"), "struct<values: array<string>>").getField("values").alias("_raw"),
