@@ -13,7 +13,10 @@ def spread_if_narrow(df: DataFrame, keys: list[str], minimum: int | None = None)
     in many partitions and are left as they are, so this never adds a shuffle
     at scale. Rows are hashed on ``keys`` (unique per row), which spreads them
     evenly and deterministically without the local sort a round-robin needs.
+    A stream is left alone; each of its micro-batches is a static table.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = minimum or cores
     if df.rdd.getNumPartitions() >= wanted:
