@@ -175,3 +175,33 @@ def run_unparsable_hire_times(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{run_folder(spark, 'unparsable_hire_times')}/hire_time_quarantine"
     out.write.parquet(target)
     return spark.read.parquet(target)
+
+
+def delivered_hire_id_overlap(stored_hires: DataFrame, delivered_hires: DataFrame) -> DataFrame:
+    """Delivered hire ids that the stored table already holds, and whether a stored row is identical.
+
+    One row per (delivery_id, line_no) whose id is stored: ``stored_rows`` is
+    how many stored rows carry the id and ``same_row`` whether one of them
+    equals the delivered row in all five columns (nulls equal to nulls).
+    """
+    cols = registry.columns("hired_employees")
+    stored = stored_hires.where(F.col("id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = stored.groupBy("id").agg(F.sum("_n").alias("stored_rows"))
+    delivered = delivered_hires.where(F.col("id").isNotNull())
+    hit = delivered.join(per_id, "id")
+    same = hit.join(
+        stored.select(*[F.col(c).alias(f"_s_{c}") for c in cols]),
+        [hit[c].eqNullSafe(F.col(f"_s_{c}")) for c in cols],
+        "left_semi",
+    ).select("delivery_id", "line_no", F.lit(True).alias("same_row"))
+    out = hit.join(same, ["delivery_id", "line_no"], "left")
+    return out.select(
+        "delivery_id", "line_no", "id", F.col("stored_rows").cast("bigint"),
+        F.coalesce("same_row", F.lit(False)).alias("same_row"),
+    )
+
+
+def run_delivered_hire_id_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return delivered_hire_id_overlap(
+        read_table(spark, folder, "hired_employees"), DeliveryLoad(_deliveries(spark, folder)).hire_rows()
+    )

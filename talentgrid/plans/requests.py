@@ -165,3 +165,21 @@ def run_retried_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_request_outcomes_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return request_outcomes_by_window(_parsed(spark, folder))
+
+
+def request_outcomes_by_client(parsed: DataFrame) -> DataFrame:
+    """Requests, verdict counts and rows written per calling client."""
+    accepted = F.col("verdict") == "accepted"
+    return parsed.groupBy("client").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(F.col("verdict") == "envelope").alias("envelope"),
+        F.count_if(F.col("verdict") == "structure").alias("structure"),
+        F.count_if(F.col("verdict") == "type").alias("type"),
+        F.count_if(F.col("verdict") == "write_failed").alias("write_failed"),
+        F.coalesce(F.sum(F.when(accepted, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("rows_written"),
+    )
+
+
+def run_request_outcomes_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    return request_outcomes_by_client(_parsed(spark, folder))
