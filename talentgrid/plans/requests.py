@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,12 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return request_log(_parsed(spark, folder))
+    """The validated request log, kept while the job uses it.
+
+    Validation is the expensive step, and a job reads the log more than once
+    (the last-replace lookup, then the rows), so it is validated once.
+    """
+    return request_log(_parsed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_ingest_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
