@@ -141,15 +141,21 @@ def latest_snapshots(listing: DataFrame) -> DataFrame:
     return latest.select("table_name", F.col("name").alias("snapshot_name"), "time_created")
 
 
+def chosen_snapshot(listing: DataFrame, table: str) -> str | None:
+    """Name of a table's newest snapshot, or None when the listing holds none."""
+    row = latest_snapshots(listing).where(F.col("table_name") == table).select("snapshot_name").take(1)
+    return row[0]["snapshot_name"] if row else None
+
+
 def chosen_snapshot_rows(listing: DataFrame, snapshot_rows: DataFrame, table: str) -> DataFrame:
     """Rows of the table's newest snapshot, from a table of snapshot rows keyed by snapshot name.
 
-    The chosen side holds at most one row per registered table, so it is broadcast.
+    The chosen name is one value, so it is fetched first and applied as a plain
+    equality filter: the filter reaches the Parquet scan, and row groups of
+    every other snapshot are skipped.
     """
-    chosen = latest_snapshots(listing).where(F.col("table_name") == table).select(
-        F.col("snapshot_name").alias("_chosen")
-    )
-    picked = snapshot_rows.join(F.broadcast(chosen), snapshot_rows["snapshot_name"] == chosen["_chosen"], "left_semi")
+    name = chosen_snapshot(listing, table)
+    picked = snapshot_rows.where(F.col("snapshot_name") == F.lit(name)) if name else snapshot_rows.limit(0)
     return picked.select(*registry.columns(table))
 
 
@@ -159,11 +165,10 @@ def restore_table(spark: SparkSession, table: str, listing: DataFrame, snapshot_
 
     With no snapshot for the table, raises and leaves the table untouched.
     """
-    chosen = latest_snapshots(listing).where(F.col("table_name") == table).select("snapshot_name").take(1)
-    if not chosen:
+    name = chosen_snapshot(listing, table)
+    if name is None:
         raise LookupError(f"no snapshot of {table} in the backup listing")
-    name = chosen[0]["snapshot_name"]
-    rows = snapshot_rows.where(F.col("snapshot_name") == name).select(*registry.columns(table))
+    rows = snapshot_rows.where(F.col("snapshot_name") == F.lit(name)).select(*registry.columns(table))
     return replace_rows(spark, catalog_table, rows, root)
 
 

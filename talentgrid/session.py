@@ -50,10 +50,3 @@ def duplicate_json_keys_allowed(spark: SparkSession):
         yield
     finally:
         spark.conf.set(key, before)
-
-
-def checkpointed(spark: SparkSession, df):
-    """Cut a long lineage by checkpointing into the shared folder (survives executor loss)."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return df.checkpoint(eager=True)
