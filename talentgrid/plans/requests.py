@@ -65,19 +65,13 @@ def table_after_requests(stored: DataFrame, log: DataFrame, table: str) -> DataF
     return added if replaced else stored.select(*registry.columns(table)).unionByName(added)
 
 
-def ingest_requests(spark: SparkSession, requests: DataFrame, database: str, root: str) -> DataFrame:
-    """Validate requests, write accepted rows to the catalog tables of ``database``, return verdicts.
+def apply_log(spark: SparkSession, log: DataFrame, database: str, root: str) -> None:
+    """Write the accepted rows of a request log to the catalog tables of ``database``.
 
-    The requests are parsed once into a request log under ``root``; the
-    verdict table and one write per table read from it: an append when no
-    accepted replace exists, otherwise a staged replace with the rows from the
-    last replace on. A rejected request writes nothing.
+    One write per table: an append when the log holds no accepted replace for
+    it, otherwise a staged replace with the rows from the last replace on (the
+    old rows stay until the new ones are written). A missing table is created.
     """
-    log_path = f"{root}/request_log"
-    request_log(parse_requests(spark, requests)).write.mode("errorifexists").parquet(log_path)
-    log = spark.read.parquet(log_path)
-    target = f"{root}/request_verdicts"
-    log.select(*VERDICT_COLUMNS).write.mode("errorifexists").parquet(target)
     for table in registry.table_names():
         rows, replaced = rows_to_write(log, table)
         rows = rows.select(*registry.columns(table))
@@ -88,9 +82,31 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, database: str, roo
             append_rows(spark, name, rows)
         else:
             create_table(spark, name, rows, f"{root}/{table}/initial")
+
+
+def ingest_requests(spark: SparkSession, requests: DataFrame, database: str, root: str) -> DataFrame:
+    """Validate requests, write accepted rows to the catalog tables of ``database``, return verdicts.
+
+    The requests are parsed once into a request log under ``root``; the
+    verdict table and the table writes (see :func:`apply_log`) read from it.
+    A rejected request writes nothing.
+    """
+    log_path = f"{root}/request_log"
+    request_log(parse_requests(spark, requests)).write.mode("errorifexists").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    target = f"{root}/request_verdicts"
+    log.select(*VERDICT_COLUMNS).write.mode("errorifexists").parquet(target)
+    apply_log(spark, log, database, root)
     return spark.read.parquet(target)
 
 
+def copy_tables(spark: SparkSession, folder: str, database: str, root: str) -> None:
+    """Create a catalog database's registered tables as copies of a folder's tables."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/catalog'")
+    for table in registry.table_names():
+        create_table(spark, f"{database}.{table}", read_table(spark, folder, table), f"{root}/{table}/initial")
+
+
 def request_outcomes_by_window(parsed: DataFrame, width: str = REQUEST_WINDOW) -> DataFrame:
     """Accepted and rejected requests per window of receipt, with the rows accepted ones carry."""
     accepted = F.col("verdict") == "accepted"
@@ -135,9 +151,7 @@ def run_ingest_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
 
     root = run_folder(spark, "ingest_insert_requests")
     database = f"talentgrid_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/catalog'")
-    for table in registry.table_names():
-        create_table(spark, f"{database}.{table}", read_table(spark, folder, table), f"{root}/{table}/initial")
+    copy_tables(spark, folder, database, root)
     return ingest_requests(spark, read_table(spark, folder, "insert_requests"), database, root)
 
 

@@ -106,6 +106,17 @@ def streamed_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
     )
 
 
+def apply_loads(spark: SparkSession, out: str, root: str) -> None:
+    """Append the rows of every delivery loaded so far to the tables under ``root``.
+
+    Each table is written whole from the staged lines and the current
+    verdicts, so running it again gives the same tables.
+    """
+    for table in registry.table_names():
+        rows = streamed_rows(spark, out, table).select(*registry.columns(table))
+        rows.write.mode("overwrite").parquet(f"{root}/{table}")
+
+
 def hourly_lines(spark: SparkSession, out: str) -> DataFrame:
     """Lines and distinct deliveries per hour of arrival and object base name."""
     parts = _partials(spark, out, "hourly_partials")
@@ -127,8 +138,12 @@ def _run(spark: SparkSession, folder: str, job: str):
 
 
 def run_stream_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the deliveries, write the loaded rows per table, and return the verdicts."""
     root = _run(spark, folder, "stream_csv_deliveries")
-    return streamed_verdicts(spark, f"{root}/out")
+    apply_loads(spark, f"{root}/out", f"{root}/tables")
+    verdicts = streamed_verdicts(spark, f"{root}/out")
+    verdicts.write.parquet(f"{root}/delivery_verdicts")
+    return spark.read.parquet(f"{root}/delivery_verdicts")
 
 
 def run_delivery_lines_by_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ its batch id: a replayed micro-batch overwrites its own folder, so a request
 is logged, and therefore applied, exactly once. Table contents are a
 function of the log (see ``talentgrid.plans.requests``), which makes late
 requests harmless: the final contents equal those of applying every accepted
-request in (received_at, request_id) order.
+request in (received_at, request_id) order. ``apply_stream`` writes the
+tables from the log, one write per table, whenever the caller chooses (at the
+end of a bounded run, or on a schedule).
 
 The ten-minute outcome counts use Spark's own stateful aggregation: the
 state lives in the checkpoint, each micro-batch emits the windows it changed,
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentgrid import registry
-from talentgrid.plans.requests import REQUEST_WINDOW, table_after_requests
+from talentgrid.plans.requests import REQUEST_WINDOW, apply_log, copy_tables, table_after_requests
 from talentgrid.sources.requests import VERDICT_COLUMNS, parse_requests, request_log
 from talentgrid.sources.tables import read_table, table_path
 
@@ -93,12 +95,23 @@ def current_outcomes(spark: SparkSession, out: str) -> DataFrame:
 # -- jobs over a folder of stored tables ---------------------------------------------------
 
 
+def apply_stream(spark: SparkSession, out: str, database: str, root: str) -> None:
+    """Write the tables as the logged requests leave them (one write per table)."""
+    apply_log(spark, logged_requests(spark, out), database, root)
+
+
 def run_stream_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's requests into a log, then apply it to copies of its tables."""
+    import uuid
+
     from talentgrid.session import run_folder
 
     root = run_folder(spark, "stream_insert_requests")
     query = start_request_log(spark, request_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
+    database = f"talentgrid_{uuid.uuid4().hex[:12]}"
+    copy_tables(spark, folder, database, root)
+    apply_stream(spark, f"{root}/out", database, root)
     return streamed_verdicts(spark, f"{root}/out")
 
 
