@@ -45,11 +45,6 @@ def null_token_to_null(field: Column) -> Column:
     return F.when(field.isin(*registry.CSV_NULL_TOKENS), F.lit(None).cast("string")).otherwise(field)
 
 
-def parse_fields(text: Column) -> Column:
-    """array<string> of field values: unquoted, null tokens as NULL."""
-    return F.transform(split_fields(text), lambda f: null_token_to_null(unquote(f)))
-
-
 def field_value(raw_fields: Column, position: int) -> Column:
     """The value of one field (0-based) of a split line: unquoted, null tokens as NULL, NULL if missing."""
     return null_token_to_null(unquote(F.get(raw_fields, position)))

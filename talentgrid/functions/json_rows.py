@@ -91,8 +91,3 @@ def first_row_failure(elements: str, raws: str, table: str) -> str:
         f"transform(array({first}), f -> IF(f IS NULL, NULL, named_struct('pos', f.pos, "
         "'kind', IF(f.ok, 'type', 'structure'), 'col', IF(f.ok, f.col, NULL))))[0]"
     )
-
-
-def type_message(column: str, table: str) -> str:
-    kind = dict(registry.REGISTRY[table])[column]
-    return TYPE_MESSAGE.format(column=column, type=kind)

@@ -104,15 +104,6 @@ def redelivered_objects(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def tables_after_loads(spark: SparkSession, folder: str, load: DeliveryLoad) -> dict[str, DataFrame]:
-    """The registered tables of a folder with the rows a load appends."""
-    out = {}
-    for table in registry.table_names():
-        stored = read_table(spark, folder, table)
-        out[table] = stored.unionByName(load.rows(table).select(*registry.columns(table)))
-    return out
-
-
 def unparsable_hire_times(stored_hires: DataFrame, delivered_hires: DataFrame) -> DataFrame:
     """Hire rows, stored or delivered, whose time text would break the reports."""
     stored = stored_hires.select(
