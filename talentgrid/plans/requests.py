@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,12 +136,15 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated request log, kept while the job uses it.
+    """The validated request log, written once to this run's folder and read back.
 
     Validation is the expensive step, and a job reads the log more than once
-    (the last-replace lookup, then the rows), so it is validated once.
+    (the last-replace lookup, then the rows). A written log is validated once,
+    cuts the lineage, and survives the loss of an executor.
     """
-    return request_log(_parsed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{run_folder(spark, 'request_log')}/request_log"
+    request_log(_parsed(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_ingest_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
