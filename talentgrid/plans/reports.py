@@ -62,6 +62,11 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     are ordered by department, then job, nulls last. With ``strict`` an
     unreadable hire time fails the job; otherwise such rows are left out.
     """
+    if not strict:
+        # A time in the year is written starting with the year, so when rows
+        # with unreadable times are only skipped, this prefilter is exact and
+        # reaches the Parquet scan (row groups of other years are skipped).
+        hires = hires.where(F.col("datetime").startswith(f"{year:04d}-"))
     dated = with_hire_time(hires, strict).where(F.year("t") == year)
     per_key = dated.groupBy("department_id", "job_id").agg(*quarter_flags(F.quarter("t")))
     named = _join_names(per_key, departments, jobs)

@@ -31,7 +31,8 @@ from talentgrid.streaming.deliveries import (
 
 
 def _quarter_counts(hires: DataFrame, keys: list[str], year: int) -> DataFrame:
-    dated = hires.withColumn("t", hire_time(F.col("datetime"), strict=False)).where(F.year("t") == year)
+    in_year = hires.where(F.col("datetime").startswith(f"{year:04d}-"))
+    dated = in_year.withColumn("t", hire_time(F.col("datetime"), strict=False)).where(F.year("t") == year)
     return dated.groupBy(*keys, "department_id", "job_id").agg(*quarter_flags(F.quarter("t")))
 
 
