@@ -155,7 +155,8 @@ def chosen_snapshot_rows(listing: DataFrame, snapshot_rows: DataFrame, table: st
     every other snapshot are skipped.
     """
     name = chosen_snapshot(listing, table)
-    picked = snapshot_rows.where(F.col("snapshot_name") == F.lit(name)) if name else snapshot_rows.limit(0)
+    keep = F.col("snapshot_name") == F.lit(name) if name else F.lit(False)
+    picked = snapshot_rows.where(keep)
     return picked.select(*registry.columns(table))
 
 
@@ -178,10 +179,10 @@ def restore_from_backups(spark: SparkSession, table: str, root: str, catalog_tab
     The manifest records every finished snapshot, so a half-written folder is never chosen.
     """
     manifest = spark.read.parquet(f"{root.rstrip('/')}/{MANIFEST}").where(F.col("table_name") == table)
-    best = manifest.orderBy(F.col("created_at").desc(), F.col("path").desc()).select("path").take(1)
-    if not best:
+    best = manifest.agg(F.max_by("path", F.struct("created_at", "path")).alias("path")).first()["path"]
+    if best is None:
         raise LookupError(f"no snapshot of {table} under {root}")
-    return replace_rows(spark, catalog_table, read_avro(spark, best[0]["path"]), root)
+    return replace_rows(spark, catalog_table, read_avro(spark, best), root)
 
 
 def snapshot_row_counts(listing: DataFrame, snapshot_rows: DataFrame,
