@@ -41,8 +41,7 @@ def value_type(element: str, column: str) -> str:
 
 def wrong_type(element: str, column: str, kind: str) -> str:
     """True when the key is present and its value is not of the declared JSON type."""
-    t = value_type(element, column)
-    return f"({t} IS NOT NULL AND {t} <> '{_VARIANT_TYPE[kind]}')"
+    return f"coalesce({value_type(element, column)} <> '{_VARIANT_TYPE[kind]}', false)"
 
 
 def row_keys(raw: str) -> str:
@@ -59,19 +58,19 @@ def structure_ok(element: str, raw: str, table: str) -> str:
     return f"({is_object(element)} AND array_sort({row_keys(raw)}) = {expected})"
 
 
-def first_type_error(element: str, raw: str, table: str) -> str:
-    """The first column, in the row's own key order, holding a wrongly typed value."""
-    flags = ", ".join(
-        f"{_sql_str(c)}, {wrong_type(element, c, k)}" for c, k in registry.REGISTRY[table]
-    )
-    return f"get(filter({row_keys(raw)}, k -> coalesce(element_at(map({flags}), k), false)), 0)"
-
-
 def row_checks(element: str, raw: str, table: str, pos: str) -> str:
-    """struct(pos, ok, col) for one row: whether its structure is right, and its first wrongly typed column."""
+    """struct(pos, ok, col) for one row: whether its structure is right, and its first wrongly typed column.
+
+    The row's keys and its per-column type flags are bound once (a one-element
+    ``transform`` acts as a let), so neither is recomputed per key.
+    """
+    flags = ", ".join(f"{_sql_str(c)}, {wrong_type(element, c, k)}" for c, k in registry.REGISTRY[table])
+    expected = _array(sorted(registry.columns(table)))
+    bound = f"named_struct('keys', {row_keys(raw)}, 'bad', map({flags}))"
     return (
-        f"named_struct('pos', {pos}, 'ok', {structure_ok(element, raw, table)}, "
-        f"'col', {first_type_error(element, raw, table)})"
+        f"transform(array({bound}), b -> named_struct('pos', {pos}, "
+        f"'ok', {is_object(element)} AND coalesce(array_sort(b.keys) = {expected}, false), "
+        "'col', get(filter(b.keys, k -> coalesce(element_at(b.bad, k), false)), 0)))[0]"
     )
 
 
