@@ -50,3 +50,24 @@ def duplicate_json_keys_allowed(spark: SparkSession):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def recommended_settings(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Session settings these jobs are planned for on a large cluster.
+
+    Adaptive execution re-plans joins from measured sizes (broadcasting only a
+    side that turned out small), splits skewed partitions of a join (a hot
+    department or delivery), and coalesces small shuffle partitions. The
+    shuffle partition count is a starting point sized for terabytes; adaptive
+    execution shrinks it for small stages.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
