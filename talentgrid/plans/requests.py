@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from talentgrid import registry
 from talentgrid.session import run_folder
 from talentgrid.sinks.tables import append_rows, create_table, replace_rows
+from talentgrid.functions.json_rows import ACCEPTED_MESSAGE
 from talentgrid.sources.requests import (
     VERDICT_COLUMNS,
     accepted_rows,
@@ -64,6 +65,30 @@ def table_after_requests(stored: DataFrame, log: DataFrame, table: str) -> DataF
     return added if replaced else stored.select(*registry.columns(table)).unionByName(added)
 
 
+def settle_absent_tables(log: DataFrame, absent: list[str]) -> DataFrame:
+    """Accept a valid ``fail`` request that creates a table which does not exist yet.
+
+    For each absent table, the first valid request in arrival order creates
+    it; when that request asks for ``fail``, it is accepted. Later ``fail``
+    requests find the table and keep their ``write_failed`` verdict. The first
+    request per table is one row per table, so it is broadcast.
+    """
+    if not absent:
+        return log
+    valid = log.where(F.col("verdict").isin("accepted", "write_failed") & F.col("table_name").isin(*absent))
+    first = valid.groupBy("table_name").agg(F.min(_order_key()).alias("_first"))
+    marked = log.join(F.broadcast(first), "table_name", "left")
+    creates = (F.col("mode") == "fail") & (F.col("verdict") == "write_failed") & (_order_key() == F.col("_first"))
+    return marked.select(
+        *[
+            F.when(creates, F.lit("accepted")).otherwise(F.col("verdict")).alias("verdict") if c == "verdict"
+            else F.when(creates, F.lit(ACCEPTED_MESSAGE)).otherwise(F.col("message")).alias("message") if c == "message"
+            else F.col(c)
+            for c in log.columns
+        ]
+    )
+
+
 def apply_log(spark: SparkSession, log: DataFrame, database: str, root: str) -> None:
     """Write the accepted rows of a request log to the catalog tables of ``database``.
 
@@ -88,10 +113,13 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, database: str, roo
 
     The requests are parsed once into a request log under ``root``; the
     verdict table and the table writes (see :func:`apply_log`) read from it.
-    A rejected request writes nothing.
+    A rejected request writes nothing. A ``fail`` request is accepted only
+    when it creates a table that does not exist yet.
     """
     log_path = f"{root}/request_log"
-    request_log(parse_requests(spark, requests)).write.mode("errorifexists").parquet(log_path)
+    absent = [t for t in registry.table_names() if not spark.catalog.tableExists(f"{database}.{t}")]
+    log = settle_absent_tables(request_log(parse_requests(spark, requests)), absent)
+    log.write.mode("errorifexists").parquet(log_path)
     log = spark.read.parquet(log_path)
     target = f"{root}/request_verdicts"
     log.select(*VERDICT_COLUMNS).write.mode("errorifexists").parquet(target)

@@ -117,14 +117,15 @@ def verdicts(parsed: DataFrame) -> DataFrame:
 def request_log(parsed: DataFrame) -> DataFrame:
     """One row per request: its verdict, arrival, and (when accepted) its rows typed.
 
-    ``rows`` is an array of structs holding every registered column; a table's
-    rows fill its own columns. This is what an ingestion run stores, so
-    verdicts and every table write read one parse.
+    ``rows`` is an array of structs holding every registered column (for every
+    valid request); a table's rows fill its own columns. This is what an
+    ingestion run stores, so verdicts and every table write read one parse.
     """
     fields = ", ".join(
         f"'{c}', variant_get(e, '$.{c}', '{_SQL_TYPES[k]}')" for c, k in LOG_ROW_COLUMNS
     )
-    typed = F.when(F.col("verdict") == "accepted", F.expr(f"transform(_rows, e -> named_struct({fields}))"))
+    valid = F.col("verdict").isin("accepted", "write_failed")
+    typed = F.when(valid, F.expr(f"transform(_rows, e -> named_struct({fields}))"))
     return parsed.select("request_id", "received_at", *VERDICT_COLUMNS[1:], typed.alias("rows"))
 
 

@@ -171,3 +171,23 @@ def test_retried_requests_match_reference_sql(spark, small):
     df = plans.run_retried_requests(spark, small)
     cols, expected = duckdb_rows(small, reference_sql("retried_requests"))
     assert df.columns == cols and diff([tuple(r) for r in df.collect()], expected) == ""
+
+
+def test_fail_mode_creates_an_absent_table_once(spark, scratch):
+    import uuid
+
+    db = f"t_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/catalog'")
+    reqs = [
+        (1, T0, "t", body("jobs", [{"id": 1, "job": "a"}], "fail")),
+        (2, T0 + dt.timedelta(hours=1), "t", body("jobs", [{"id": 2, "job": "b"}], "fail")),
+        (3, T0 + dt.timedelta(hours=2), "t", body("jobs", [{"id": 3, "job": "c"}])),
+        (4, T0, "t", body("departments", [{"id": 1, "department": "x"}])),
+        (5, T0 + dt.timedelta(hours=1), "t", body("departments", [{"id": 2, "department": "y"}], "fail")),
+    ]
+    verdicts = plans.ingest_requests(spark, spark.createDataFrame(reqs, SCHEMA), db, scratch)
+    got = {r["request_id"]: r["verdict"] for r in verdicts.collect()}
+    assert got == {1: "accepted", 2: "write_failed", 3: "accepted", 4: "accepted", 5: "write_failed"}
+    assert sorted(r["id"] for r in spark.table(f"{db}.jobs").collect()) == [1, 3]
+    assert sorted(r["id"] for r in spark.table(f"{db}.departments").collect()) == [1]
+    assert spark.table(f"{db}.hired_employees").count() == 0
