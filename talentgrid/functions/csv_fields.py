@@ -25,12 +25,17 @@ INTEGER_PATTERN = r"^([+-]?\d+)(?:\.0*)?$"
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return (lines of CRLF files)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(text: Column) -> Column:
-    """array<string> of the raw fields (quotes still on) of one CSV line."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    """array<string> of the raw fields (quotes still on) of one CSV line.
+
+    A line without a double quote splits on every comma; only lines with
+    quotes go through the quote-aware pattern.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -50,17 +55,19 @@ def field_value(raw_fields: Column, position: int) -> Column:
     return null_token_to_null(unquote(F.get(raw_fields, position)))
 
 
+def _digits(value: Column) -> Column:
+    """The sign and digits of an integer field ('' when the text is not one)."""
+    return F.regexp_extract(value, INTEGER_PATTERN, 1)
+
+
 def is_integer_field(value: Column) -> Column:
     """NULL fields pass; other text must be an integer that fits in 64 bits."""
-    digits = F.regexp_extract(value, INTEGER_PATTERN, 1)
-    return value.isNull() | (value.rlike(INTEGER_PATTERN) & digits.try_cast("bigint").isNotNull())
+    return value.isNull() | _digits(value).try_cast("bigint").isNotNull()
 
 
 def integer_value(value: Column) -> Column:
     """The bigint of an integer field ('7.0' gives 7); NULL for NULL or bad text."""
-    return F.when(
-        value.rlike(INTEGER_PATTERN), F.regexp_extract(value, INTEGER_PATTERN, 1).try_cast("bigint")
-    )
+    return _digits(value).try_cast("bigint")
 
 
 def base_name(path: Column) -> Column:

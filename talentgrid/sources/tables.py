@@ -65,3 +65,32 @@ def list_tables(spark: SparkSession, folder: str) -> list[str]:
 def list_catalog_tables(spark: SparkSession, database: str) -> list[str]:
     """Names of a catalog database's tables, leaving out temporary views."""
     return [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of a table's Parquet files, oldest first.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as one file streams the table folder filtered to that file's name.
+    """
+    path = table_path(folder, table)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)

@@ -23,17 +23,13 @@ from pyspark.sql import functions as F
 
 from talentgrid import registry
 from talentgrid.sources.deliveries import parse_lines, typed_rows
-from talentgrid.sources.tables import table_path
+from talentgrid.sources.tables import path_exists, stream_table
 
 
 def delivery_stream(spark: SparkSession, folder: str, table: str = "csv_deliveries",
                     files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of a delivery table's Parquet files, oldest files first."""
-    schema = spark.read.parquet(table_path(folder, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return stream_table(spark, folder, table, files_per_batch)
 
 
 def delivery_stream_from(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -78,8 +74,26 @@ def start_delivery_load(stream: DataFrame, out: str, checkpoint: str, available_
     return writer.start()
 
 
+_EMPTY_LINES = (
+    "delivery_id bigint, bucket string, object_name string, arrived_at timestamp, line_no int, line string"
+)
+
+
+def _empty(spark: SparkSession, name: str) -> DataFrame:
+    """The shape of a stream output before any micro-batch has written it."""
+    lines = parse_lines(spark.createDataFrame([], _EMPTY_LINES)).withColumn("batch_id", F.lit(0))
+    if name == "lines":
+        return lines
+    if name == "delivery_partials":
+        return spark.createDataFrame([], "delivery_id bigint, object_name string, table_name string, "
+                                         "nonblank bigint, bad bigint, batch_id int")
+    return spark.createDataFrame([], "window_start timestamp, base_name string, delivery_id bigint, "
+                                     "lines bigint, batch_id int")
+
+
 def _partials(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{name}")
+    path = f"{out}/{name}"
+    return spark.read.parquet(path) if path_exists(spark, path) else _empty(spark, name)
 
 
 def streamed_verdicts(spark: SparkSession, out: str) -> DataFrame:

@@ -23,16 +23,13 @@ from pyspark.sql import functions as F
 from talentgrid import registry
 from talentgrid.plans.requests import REQUEST_WINDOW, apply_log, copy_tables, table_after_requests
 from talentgrid.sources.requests import VERDICT_COLUMNS, parse_requests, request_log
-from talentgrid.sources.tables import read_table, table_path
+from talentgrid.sources.tables import read_table, stream_table
 
 
 def request_stream(spark: SparkSession, folder: str, table: str = "insert_requests",
                    files_per_batch: int | None = None) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """A streaming read of a request table's Parquet files, oldest files first."""
+    return stream_table(spark, folder, table, files_per_batch)
 
 
 def start_request_log(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
