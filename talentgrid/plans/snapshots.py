@@ -73,6 +73,12 @@ def backup_table(spark: SparkSession, df: DataFrame, table: str, root: str, stam
     ``nulls="preserve"`` writes the rows unchanged with nullable fields.
     The counts are observed during the write, without a second pass.
     """
+    result = _write_snapshot(df, table, root, stamp, nulls)
+    _append_manifest(spark, root, [(table, stamp, result)])
+    return result
+
+
+def _write_snapshot(df: DataFrame, table: str, root: str, stamp: str, nulls: str) -> BackupResult:
     path = f"{root.rstrip('/')}/{snapshot_path(table, stamp)}"
     ints, texts = registry.int_columns(table), registry.str_columns(table)
     obs = Observation(f"backup_{table}_{stamp}")
@@ -90,24 +96,25 @@ def backup_table(spark: SparkSession, df: DataFrame, table: str, root: str, stam
         raise ValueError(f"unknown null handling {nulls!r}")
     m = obs.get
     filled = nulls == "sentinel"
-    result = BackupResult(table, path, int(m["rows"]), int(m["i"]) if filled else 0, int(m["s"]) if filled else 0)
-    _append_manifest(spark, root, table, stamp, result)
-    return result
+    return BackupResult(table, path, int(m["rows"]), int(m["i"]) if filled else 0, int(m["s"]) if filled else 0)
 
 
-def _append_manifest(spark: SparkSession, root: str, table: str, stamp: str, result: BackupResult) -> None:
-    row = [(table, stamp, result.path, _dt.datetime.now(_dt.timezone.utc), result.rows,
-            result.int_nulls_filled, result.text_nulls_filled)]
+def _append_manifest(spark: SparkSession, root: str, entries: list[tuple[str, str, BackupResult]]) -> None:
+    """Record finished snapshots (one manifest file per call), so a half-written one is never chosen."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    rows = [(table, stamp, r.path, now, r.rows, r.int_nulls_filled, r.text_nulls_filled) for table, stamp, r in entries]
     schema = ("table_name string, stamp string, path string, created_at timestamp, rows bigint, "
               "int_nulls_filled bigint, text_nulls_filled bigint")
-    spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}")
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}")
 
 
-def backup_all(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+def backup_all(spark: SparkSession, tables: dict[str, DataFrame | None], root: str,
                run_time: _dt.datetime | None = None, nulls: str = "sentinel") -> tuple[DataFrame, list[str]]:
     """Back up every registered table under one stamp; unregistered tables are skipped.
 
-    Returns the per-table counts and the names of the skipped tables.
+    ``tables`` maps every listed table to its rows (an unregistered table's
+    rows are never read and may be None). Returns the per-table counts and the
+    names of the skipped tables; the manifest gets all entries in one write.
     """
     stamp = run_stamp(run_time)
     results, skipped = [], []
@@ -116,7 +123,9 @@ def backup_all(spark: SparkSession, tables: dict[str, DataFrame], root: str,
             log.warning("backup skips unregistered table %s", name)
             skipped.append(name)
             continue
-        results.append(backup_table(spark, df, name, root, stamp, nulls))
+        results.append(_write_snapshot(df, name, root, stamp, nulls))
+    if results:
+        _append_manifest(spark, root, [(r.table_name, stamp, r) for r in results])
     rows = [(r.table_name, r.rows, r.int_nulls_filled, r.text_nulls_filled) for r in results]
     schema = "table_name string, rows bigint, int_nulls_filled bigint, text_nulls_filled bigint"
     return spark.createDataFrame(rows, schema), skipped
@@ -274,6 +283,9 @@ def run_backup_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     from talentgrid.sources.tables import list_tables
 
     root = run_folder(spark, "backup_all_tables")
-    tables = {name: read_table(spark, folder, name) for name in list_tables(spark, folder)}
+    tables = {
+        name: read_table(spark, folder, name) if name in registry.REGISTRY else None
+        for name in list_tables(spark, folder)
+    }
     counts, _ = backup_all(spark, tables, root)
     return counts
