@@ -17,8 +17,13 @@ def spread_if_narrow(df: DataFrame, keys: list[str], minimum: int | None = None)
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partition counts keep the input as it is.
+        return df
     wanted = minimum or cores
-    if df.rdd.getNumPartitions() >= wanted:
+    if partitions >= wanted:
         return df
     return df.repartition(wanted, *keys)

@@ -21,7 +21,7 @@ from talentgrid.functions.hire_time import hire_time
 from talentgrid.operators.aggregates import QUARTERS, quarter_flags, sum_quarters
 from talentgrid.plans.reports import REPORT_YEAR
 from talentgrid.sources.deliveries import typed_rows
-from talentgrid.sources.tables import read_table
+from talentgrid.sources.tables import path_exists, read_table
 from talentgrid.streaming.deliveries import (
     delivery_stream,
     start_delivery_load,
@@ -40,7 +40,7 @@ def start_report_stream(spark: SparkSession, folder: str, stream: DataFrame, out
                         year: int = REPORT_YEAR, available_now: bool = True):
     """Start loading deliveries and rebuilding the report after each micro-batch."""
     base_path = f"{out}/base_counts"
-    if not _exists(spark, base_path):
+    if not path_exists(spark, base_path):
         _quarter_counts(read_table(spark, folder, "hired_employees"), [], year).write.parquet(base_path)
 
     def after_batch(session: SparkSession, out_dir: str, batch_id: int, lines: DataFrame) -> None:
@@ -84,12 +84,6 @@ def latest_report(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_streaming_hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     from talentgrid.session import run_folder
 
