@@ -22,12 +22,13 @@ HEAVY_SHARE = 0.01
 
 def approx_distinct_hires_by_department(hires: DataFrame, rsd: float = DISTINCT_RELATIVE_ERROR) -> DataFrame:
     """Estimated distinct employee ids per hire year and recorded department id."""
-    dated = hires.withColumn("t", hire_time(F.col("datetime"))).where(
-        F.col("t").isNotNull() & F.col("id").isNotNull()
-    )
-    return dated.groupBy(F.year("t").alias("year"), "department_id").agg(
-        F.approx_count_distinct("id", rsd).alias("employees")
+    dated = hires.withColumn("t", hire_time(F.col("datetime"))).where(F.col("t").isNotNull())
+    # Null ids are not counted; a group holding only null ids is dropped after
+    # the aggregation, so every row's time is still read.
+    grouped = dated.groupBy(F.year("t").alias("year"), "department_id").agg(
+        F.approx_count_distinct("id", rsd).alias("employees"), F.count("id").alias("_ids")
     )
+    return grouped.where(F.col("_ids") > 0).drop("_ids")
 
 
 def _utc_date(ts: str):
@@ -81,11 +82,11 @@ def forecast_department_hires(hires: DataFrame, history: int = 8, min_share: flo
     floored at zero. The last quarter and the same quarter a year before are
     returned beside it for comparison.
     """
-    dated = hires.withColumn("t", hire_time(F.col("datetime"))).where(
-        F.col("t").isNotNull() & F.col("department_id").isNotNull()
-    )
+    dated = hires.withColumn("t", hire_time(F.col("datetime"))).where(F.col("t").isNotNull())
     index = (F.year("t") * 4 + F.quarter("t") - 1).alias("qi")
-    counts = dated.groupBy("department_id", index).agg(F.count(F.lit(1)).alias("hires"))
+    counts = dated.groupBy("department_id", index).agg(
+        F.count(F.lit(1)).alias("hires"), F.max(F.col("department_id").isNotNull()).alias("_known")
+    ).where("_known").drop("_known")
     # One row per (department, quarter) is left, so the quarter totals and the
     # last complete quarter are taken over that small table.
     everything = Window.partitionBy()

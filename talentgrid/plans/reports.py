@@ -9,7 +9,10 @@ quarter-over-quarter change.
 Plan shape: the hires fact table is aggregated on its own keys first
 (``department_id``, ``job_id``, period), so the partial aggregation collapses
 the fact before any exchange and the dimension joins see one row per key
-rather than one per hire. The dimensions are small, fixed-size tables; Spark
+rather than one per hire. Conditions on those keys (a department must be
+known, ids must be present) are applied to the aggregated rows, as conditions
+on aggregate values: Spark cannot move them below the aggregation, so every
+hire row's time is read and an unreadable one fails the job. The dimensions are small, fixed-size tables; Spark
 broadcasts them only when their measured size is under the broadcast
 threshold (and adaptive execution re-checks it at run time), otherwise it
 falls back to a shuffle join. Windows only ever run over those per-key counts.
@@ -117,10 +120,13 @@ def department_counts(hires: DataFrame, departments: DataFrame, by_year: bool =
         dated = dated.where(F.year("t") == year)
     per_key = dated.groupBy(*period, "department_id").agg(F.count("id").alias("hired"))
     d = departments.select(F.col("id").alias("_dep_key"), F.col("department"))
-    joined = per_key.join(d, per_key["department_id"] == d["_dep_key"], "inner")
-    return joined.groupBy(*period, F.col("_dep_key").alias("id"), "department").agg(
-        F.sum("hired").alias("hired")
+    # Left join, keeping only groups that matched: the same rows as an inner
+    # join, without letting "department_id IS NOT NULL" reach the scan.
+    joined = per_key.join(d, per_key["department_id"] == d["_dep_key"], "left")
+    grouped = joined.groupBy(*period, F.col("_dep_key").alias("id"), "department").agg(
+        F.sum("hired").alias("hired"), F.max(F.col("_dep_key").isNotNull()).alias("_matched")
     )
+    return grouped.where("_matched").drop("_matched")
 
 
 def department_hires_vs_mean(hires: DataFrame, departments: DataFrame,
@@ -165,8 +171,10 @@ def hire_times_parsed(hires: DataFrame) -> DataFrame:
 def top_jobs_per_department(hires: DataFrame, year: int = REPORT_YEAR, k: int = 3) -> DataFrame:
     """The ``k`` job ids with most hire rows of one year per department id."""
     dated = with_hire_time(hires).where(F.year("t") == year)
-    dated = dated.where(F.col("department_id").isNotNull() & F.col("job_id").isNotNull())
-    counts = dated.groupBy("department_id", "job_id").agg(F.count(F.lit(1)).alias("hires"))
+    both_ids = F.col("department_id").isNotNull() & F.col("job_id").isNotNull()
+    counts = dated.groupBy("department_id", "job_id").agg(
+        F.count(F.lit(1)).alias("hires"), F.max(both_ids).alias("_ids")
+    ).where("_ids")
     ranked = top_k_per_group(counts, "department_id", "hires", "job_id", k)
     return ranked.select("department_id", "rank", "job_id", "hires")
 
@@ -185,10 +193,12 @@ def monthly_hires_by_department(hires: DataFrame) -> DataFrame:
 
 def quarter_over_quarter_change(hires: DataFrame) -> DataFrame:
     """Hire rows per department id and quarter beside the previous calendar quarter's."""
-    dated = with_hire_time(hires).where(F.col("t").isNotNull() & F.col("department_id").isNotNull())
+    dated = with_hire_time(hires).where(F.col("t").isNotNull())
     quarterly = dated.groupBy(
         "department_id", F.year("t").alias("year"), F.quarter("t").alias("quarter")
-    ).agg(F.count(F.lit(1)).alias("hires"))
+    ).agg(
+        F.count(F.lit(1)).alias("hires"), F.max(F.col("department_id").isNotNull()).alias("_known")
+    ).where("_known").drop("_known")
     index = F.col("year") * 4 + F.col("quarter") - 1
     w = Window.partitionBy("department_id").orderBy(index)
     prev_index = F.lag(index).over(w)

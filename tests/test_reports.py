@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
 from talentgrid import registry
-from talentgrid.plans import reference_sql, reports
+from talentgrid.plans import approximate, reference_sql, reports
 
 DEPARTMENTS = [(1, "Design"), (2, "Finance"), (3, "Logistics"), (4, "Security")]
 JOBS = [(1, "Analyst"), (2, "Planner"), (3, "Analyst")]
@@ -123,3 +123,27 @@ def test_json_rows_parse_back(spark, small):
         assert list(obj) == ["department", "job", "q1", "q2", "q3", "q4"]
         assert (obj["department"], obj["job"]) == (r["department"], r["job"])
         assert r["json"] == json.dumps(obj, separators=(",", ":"), ensure_ascii=False)
+
+
+STRICT_JOBS = [
+    lambda h, d, j: reports.hires_by_quarter(h, d, j),
+    lambda h, d, j: reports.departments_above_mean(h, d),
+    lambda h, d, j: reports.department_hires_vs_mean(h, d),
+    lambda h, d, j: reports.departments_above_mean_by_year(h, d),
+    lambda h, d, j: reports.hires_by_year_quarter(h, d, j),
+    lambda h, d, j: reports.hires_by_quarter_by_ids(h),
+    lambda h, d, j: reports.top_jobs_per_department(h),
+    lambda h, d, j: reports.monthly_hires_by_department(h),
+    lambda h, d, j: reports.quarter_over_quarter_change(h),
+    lambda h, d, j: approximate.approx_distinct_hires_by_department(h),
+    lambda h, d, j: approximate.forecast_department_hires(h),
+]
+
+
+@pytest.mark.parametrize("job", range(len(STRICT_JOBS)))
+def test_unreadable_time_fails_even_on_rows_with_null_keys(spark, job):
+    # made-up hire rows: unreadable times on rows with a null department or job
+    bad = HIRES + [(17, "Q", "2021-13-01", None, None), (18, "R", "31/12/2021", None, 1)]
+    hires, departments, jobs = frames(spark, bad)
+    with pytest.raises(Exception, match="unreadable hire time"):
+        STRICT_JOBS[job](hires, departments, jobs).collect()
