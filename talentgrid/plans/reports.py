@@ -40,8 +40,10 @@ def with_hire_time(hires: DataFrame, strict: bool = True) -> DataFrame:
     return hires.withColumn("t", hire_time(F.col("datetime"), strict))
 
 
-def _name_order(*cols: str):
-    return [F.col(c).asc_nulls_last() for c in cols]
+def _name_order(*cols: str, collation: str | None = None):
+    """Ascending names, nulls last; binary (code point) order unless a collation is named."""
+    keys = [F.collate(F.col(c), collation) if collation else F.col(c) for c in cols]
+    return [k.asc_nulls_last() for k in keys]
 
 
 def _join_names(per_key: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -58,12 +60,14 @@ def _join_names(per_key: DataFrame, departments: DataFrame, jobs: DataFrame) ->
 
 
 def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
-                     year: int = REPORT_YEAR, strict: bool = True) -> DataFrame:
+                     year: int = REPORT_YEAR, strict: bool = True, collation: str | None = None) -> DataFrame:
     """Hires of one year per department name and job title, one count per quarter.
 
     Names are grouped exactly as stored; NULL names form their own group. Rows
-    are ordered by department, then job, nulls last. With ``strict`` an
-    unreadable hire time fails the job; otherwise such rows are left out.
+    are ordered by department, then job, nulls last, by code point unless a
+    ``collation`` (such as ``UNICODE`` for dictionary order) is named; grouping
+    stays exact either way. With ``strict`` an unreadable hire time fails the
+    job; otherwise such rows are left out.
     """
     if not strict:
         # A time in the year is written starting with the year, so when rows
@@ -74,7 +78,7 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     per_key = dated.groupBy("department_id", "job_id").agg(*quarter_flags(F.quarter("t")))
     named = _join_names(per_key, departments, jobs)
     out = named.groupBy("department", "job").agg(*sum_quarters())
-    return out.orderBy(*_name_order("department", "job"))
+    return out.orderBy(*_name_order("department", "job", collation=collation))
 
 
 def hires_by_year_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -147,3 +147,14 @@ def test_unreadable_time_fails_even_on_rows_with_null_keys(spark, job):
     hires, departments, jobs = frames(spark, bad)
     with pytest.raises(Exception, match="unreadable hire time"):
         STRICT_JOBS[job](hires, departments, jobs).collect()
+
+
+def test_dictionary_order_is_optional(spark):
+    departments = spark.createDataFrame([(1, "beta"), (2, "Alpha"), (3, "alpha")], registry.spark_schema("departments"))
+    jobs = spark.createDataFrame([(1, "x")], registry.spark_schema("jobs"))
+    hires = spark.createDataFrame([(i, "n", "2021-05-01", i, 1) for i in (1, 2, 3)],
+                                  registry.spark_schema("hired_employees"))
+    binary = [r["department"] for r in reports.hires_by_quarter(hires, departments, jobs).collect()]
+    assert binary == ["Alpha", "alpha", "beta"]
+    folded = [r["department"] for r in reports.hires_by_quarter(hires, departments, jobs, collation="UNICODE").collect()]
+    assert folded == ["alpha", "Alpha", "beta"]
