@@ -46,7 +46,7 @@ def _name_order(*cols: str, collation: str | None = None):
     return [k.asc_nulls_last() for k in keys]
 
 
-def _join_names(per_key: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+def join_names(per_key: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Left-join department names and job titles onto per-key counts.
 
     Every matching dimension row joins (repeated ids multiply counts); a key with
@@ -76,7 +76,7 @@ def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
         hires = hires.where(F.col("datetime").startswith(f"{year:04d}-"))
     dated = with_hire_time(hires, strict).where(F.year("t") == year)
     per_key = dated.groupBy("department_id", "job_id").agg(*quarter_flags(F.quarter("t")))
-    named = _join_names(per_key, departments, jobs)
+    named = join_names(per_key, departments, jobs)
     out = named.groupBy("department", "job").agg(*sum_quarters())
     return out.orderBy(*_name_order("department", "job", collation=collation))
 
@@ -85,7 +85,7 @@ def hires_by_year_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFr
     """As :func:`hires_by_quarter`, for every year, with the year as a grouping column."""
     dated = with_hire_time(hires).where(F.col("t").isNotNull()).withColumn("year", F.year("t"))
     per_key = dated.groupBy("year", "department_id", "job_id").agg(*quarter_flags(F.quarter("t")))
-    named = _join_names(per_key, departments, jobs)
+    named = join_names(per_key, departments, jobs)
     out = named.groupBy("year", "department", "job").agg(*sum_quarters())
     return out.orderBy(F.col("year"), *_name_order("department", "job"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from talentgrid import registry
 from talentgrid.functions.hire_time import hire_time
 from talentgrid.operators.aggregates import QUARTERS, quarter_flags, sum_quarters
-from talentgrid.plans.reports import REPORT_YEAR
+from talentgrid.plans.reports import REPORT_YEAR, join_names
 from talentgrid.sources.deliveries import typed_rows
 from talentgrid.sources.tables import path_exists, read_table
 from talentgrid.streaming.deliveries import (
@@ -66,11 +66,7 @@ def current_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
         label = registry.label_column(table)
         stored = read_table(spark, folder, table).select("id", label)
         dims[table] = stored.unionByName(streamed_rows(spark, out, table).select("id", label))
-    d = dims["departments"].select(F.col("id").alias("_dep_key"), "department")
-    j = dims["jobs"].select(F.col("id").alias("_job_key"), "job")
-    named = per_key.join(d, per_key["department_id"] == d["_dep_key"], "left").join(
-        j, per_key["job_id"] == j["_job_key"], "left"
-    )
+    named = join_names(per_key, dims["departments"], dims["jobs"])
     out_df = named.groupBy("department", "job").agg(*sum_quarters())
     return out_df.orderBy(F.col("department").asc_nulls_last(), F.col("job").asc_nulls_last())
 
