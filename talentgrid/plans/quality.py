@@ -160,3 +160,19 @@ def run_dedupe_hired_employees(spark: SparkSession, folder: str, output: str | N
     deduped = dedupe_hired_employees(read_table(spark, folder, "hired_employees"))
     target = output or f"{run_folder(spark, 'dedupe_hired_employees')}/hired_employees"
     return write_parquet(spark, deduped, target)
+
+
+def hire_time_formats(hires: DataFrame) -> DataFrame:
+    """Hire-time text shapes (digits shown as 9) with their row counts and whether they are readable."""
+    from talentgrid.functions.hire_time import is_no_time, is_unreadable
+
+    shape = F.regexp_replace(F.col("datetime"), r"\d", "9")
+    return hires.groupBy(shape.alias("shape")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(~is_no_time(F.col("datetime")) & ~is_unreadable(F.col("datetime"))).alias("readable"),
+        F.min("datetime").alias("example"),
+    )
+
+
+def run_hire_time_formats(spark: SparkSession, folder: str) -> DataFrame:
+    return hire_time_formats(read_table(spark, folder, "hired_employees"))

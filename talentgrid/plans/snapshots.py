@@ -289,3 +289,30 @@ def run_backup_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     }
     counts, _ = backup_all(spark, tables, root)
     return counts
+
+
+def snapshot_gaps(listing: DataFrame, cadence_days: int = 7) -> DataFrame:
+    """Intervals between consecutive snapshots of a registered table longer than the backup cadence.
+
+    Snapshots are ordered by the stamp in their names; ``missed`` is how many
+    scheduled backups the interval skipped. The window runs per table over the
+    listing, one row per snapshot.
+    """
+    from pyspark.sql import Window
+
+    catalog = snapshot_catalog(listing).where(F.col("registered") & F.col("stamp").isNotNull())
+    w = Window.partitionBy("table_name").orderBy("stamp", "name")
+    previous = catalog.select(
+        "table_name", "name", "stamp",
+        F.lag("stamp").over(w).alias("previous_stamp"), F.lag("name").over(w).alias("previous_name"),
+    )
+    days = (F.unix_micros(F.col("stamp").cast("timestamp")) - F.unix_micros(F.col("previous_stamp").cast("timestamp"))) / 86_400_000_000
+    gaps = previous.where(F.col("previous_stamp").isNotNull()).withColumn("days", days)
+    return gaps.where(F.col("days") > cadence_days).select(
+        "table_name", "previous_name", "name", F.col("days").cast("double").alias("days"),
+        (F.ceil(F.col("days") / cadence_days) - 1).cast("bigint").alias("missed"),
+    )
+
+
+def run_snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_gaps(_listing(spark, folder))

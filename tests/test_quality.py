@@ -10,6 +10,7 @@ from talentgrid.plans import quality, reference_sql
 JOBS = [
     "orphan_hire_keys", "duplicate_dimension_ids", "duplicate_hire_rows", "hire_id_conflicts",
     "column_null_profile", "shared_labels", "registered_table_counts", "dedupe_hired_employees",
+    "hire_time_formats",
 ]
 
 

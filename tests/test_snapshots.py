@@ -97,6 +97,16 @@ def test_backup_then_restore_round_trips(spark, scratch, nulls):
     assert sorted(map(tuple, restored.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
+def test_gaps_count_missed_weeks(spark):
+    rows = [("backups/jobs_20210104_120000.avro", dt.datetime(2021, 1, 4)),
+            ("backups/jobs_20210111_120000.avro", dt.datetime(2021, 1, 11)),
+            ("backups/jobs_20210201_120000.avro", dt.datetime(2021, 2, 1)),
+            ("backups/jobs_archive_20210301_120000.avro", dt.datetime(2021, 3, 1))]
+    gaps = snapshots.snapshot_gaps(spark.createDataFrame(rows, "name string, time_created timestamp")).collect()
+    assert [(r["previous_name"], r["name"], r["days"], r["missed"]) for r in gaps] == [
+        ("backups/jobs_20210111_120000.avro", "backups/jobs_20210201_120000.avro", 21.0, 2)]
+
+
 def test_backup_all_skips_unregistered(spark, scratch):
     tables = {
         "jobs": spark.createDataFrame([(1, None)], registry.spark_schema("jobs")),
@@ -111,7 +121,7 @@ def test_backup_all_skips_unregistered(spark, scratch):
 
 JOBS = ["snapshot_catalog", "latest_snapshots", "restore_hired_employees", "snapshot_row_counts",
         "snapshot_vs_current_diff", "departments_above_mean_after_restore", "backup_hired_employees",
-        "backup_all_tables"]
+        "backup_all_tables", "snapshot_gaps"]
 
 
 @pytest.mark.parametrize("name", JOBS)
