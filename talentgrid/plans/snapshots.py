@@ -85,8 +85,10 @@ def _write_snapshot(df: DataFrame, table: str, root: str, stamp: str, nulls: str
     observed = df.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
-        F.sum(sum((F.col(c).isNull().cast("bigint") for c in ints), F.lit(0).cast("bigint"))).alias("i"),
-        F.sum(sum((F.col(c).isNull().cast("bigint") for c in texts), F.lit(0).cast("bigint"))).alias("s"),
+        F.coalesce(F.sum(sum((F.col(c).isNull().cast("bigint") for c in ints), F.lit(0).cast("bigint"))),
+                   F.lit(0).cast("bigint")).alias("i"),
+        F.coalesce(F.sum(sum((F.col(c).isNull().cast("bigint") for c in texts), F.lit(0).cast("bigint"))),
+                   F.lit(0).cast("bigint")).alias("s"),
     )
     if nulls == "sentinel":
         write_avro(fill_sentinels(observed, table), path, table)

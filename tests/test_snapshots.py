@@ -107,6 +107,15 @@ def test_gaps_count_missed_weeks(spark):
         ("backups/jobs_20210111_120000.avro", "backups/jobs_20210201_120000.avro", 21.0, 2)]
 
 
+def test_empty_table_round_trips(spark, scratch):
+    empty = spark.createDataFrame([], registry.spark_schema("departments"))
+    result = snapshots.backup_table(spark, empty, "departments", scratch, "20240101_120000")
+    assert (result.rows, result.int_nulls_filled, result.text_nulls_filled) == (0, 0, 0)
+    db = _database(spark, scratch)
+    restored = snapshots.restore_from_backups(spark, "departments", scratch, f"{db}.departments")
+    assert restored.count() == 0 and restored.columns == ["id", "department"]
+
+
 def test_backup_all_skips_unregistered(spark, scratch):
     tables = {
         "jobs": spark.createDataFrame([(1, None)], registry.spark_schema("jobs")),
