@@ -56,7 +56,13 @@ def start_report_stream(spark: SparkSession, folder: str, stream: DataFrame, out
 def current_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """The report over stored rows plus every delivery loaded so far."""
     loaded = streamed_verdicts(spark, out).where(F.col("status") == "loaded").select("delivery_id")
-    partials = spark.read.parquet(f"{out}/hire_partials").join(loaded, "delivery_id", "left_semi")
+    partials_path = f"{out}/hire_partials"
+    if path_exists(spark, partials_path):
+        partials = spark.read.parquet(partials_path)
+    else:
+        partials = spark.createDataFrame([], "delivery_id bigint, department_id bigint, job_id bigint, "
+                                             "q1 bigint, q2 bigint, q3 bigint, q4 bigint")
+    partials = partials.join(loaded, "delivery_id", "left_semi")
     counts = spark.read.parquet(f"{out}/base_counts").unionByName(
         partials.select("department_id", "job_id", *QUARTERS)
     )
@@ -71,8 +77,12 @@ def current_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return out_df.orderBy(F.col("department").asc_nulls_last(), F.col("job").asc_nulls_last())
 
 
-def latest_report(spark: SparkSession, out: str) -> DataFrame:
-    """The report as the newest micro-batch wrote it."""
+def latest_report(spark: SparkSession, out: str, folder: str | None = None) -> DataFrame:
+    """The report as the newest micro-batch wrote it (or over the stored rows alone, before any)."""
+    if not path_exists(spark, f"{out}/report"):
+        if folder is None:
+            raise FileNotFoundError(f"no micro-batch has written a report under {out}")
+        return current_report(spark, folder, out)
     versions = spark.read.parquet(f"{out}/report")
     newest = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == newest).drop("batch_id").orderBy(
@@ -86,4 +96,4 @@ def run_streaming_hires_by_quarter(spark: SparkSession, folder: str) -> DataFram
     root = run_folder(spark, "streaming_hires_by_quarter")
     query = start_report_stream(spark, folder, delivery_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
-    return latest_report(spark, f"{root}/out")
+    return latest_report(spark, f"{root}/out", folder)
