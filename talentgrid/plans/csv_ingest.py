@@ -18,6 +18,7 @@ from talentgrid import registry
 from talentgrid.functions.hire_time import is_unreadable
 from talentgrid.plans.reports import hires_by_quarter
 from talentgrid.session import run_folder
+from talentgrid.sinks.tables import write_mode
 from talentgrid.sources.deliveries import (
     bad_lines,
     delivery_verdicts,
@@ -58,11 +59,14 @@ class DeliveryLoad:
         return bad_lines(self.lines)
 
 
-def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) -> DataFrame:
-    """Load deliveries into Parquet tables under ``root`` and return the verdict table.
+def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str,
+                      database: str | None = None) -> DataFrame:
+    """Load deliveries into the registered tables and return the verdict table.
 
-    Loaded rows are appended to ``root/<table>``; verdicts go to
-    ``root/delivery_verdicts`` and rejecting lines to ``root/csv_quarantine``.
+    Loaded rows are appended to the catalog tables of ``database`` when one is
+    named (a missing table is created), else to Parquet folders
+    ``root/<table>``; verdicts go to ``root/delivery_verdicts`` and rejecting
+    lines to ``root/csv_quarantine``.
     The verdicts are written first and read back, so the appends and the
     quarantine join against one stored verdict table; the lines are parsed once.
     """
@@ -77,7 +81,10 @@ def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) ->
         loaded = loaded_lines(lines, verdicts)
         for table in registry.table_names():
             rows = typed_rows(loaded, table).select(*registry.columns(table))
-            rows.write.mode("append").parquet(f"{root}/{table}")
+            if database:
+                write_mode(spark, f"{database}.{table}", rows, "append", root)
+            else:
+                rows.write.mode("append").parquet(f"{root}/{table}")
         bad_lines(lines).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
     finally:
         lines.unpersist()

@@ -75,6 +75,21 @@ def test_rejected_delivery_writes_nothing(spark, scratch):
     assert [r["line"] for r in spark.read.parquet(f"{scratch}/csv_quarantine").collect()] == ["oops,b"]
 
 
+def test_load_appends_to_catalog_tables(spark, scratch):
+    import uuid
+
+    from talentgrid.sinks.tables import create_table
+    from talentgrid import registry
+
+    db = f"c_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/catalog'")
+    create_table(spark, f"{db}.jobs", spark.createDataFrame([(1, "a")], registry.spark_schema("jobs")), f"{scratch}/jobs0")
+    rows = delivery(1, "landing/a/jobs.csv", ["2,b", "3,c"]) + delivery(2, "landing/b/departments.csv", ["5,X"])
+    csv_ingest.ingest_deliveries(spark, spark.createDataFrame(rows, SCHEMA), scratch, database=db)
+    assert sorted(tuple(r) for r in spark.table(f"{db}.jobs").collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert [tuple(r) for r in spark.table(f"{db}.departments").collect()] == [(5, "X")]
+
+
 def test_redelivered_objects_compare_content(spark):
     rows = (delivery(1, "landing/a/jobs.csv", ["1,a", "2,b"]) + delivery(2, "landing/a/jobs.csv", ["1,a", "2,b"])
             + delivery(3, "landing/b/jobs.csv", ["1,a"]) + delivery(4, "landing/b/jobs.csv", ["1,a", "2,b"])
