@@ -10,7 +10,6 @@ report shows where that happens.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,29 +67,46 @@ def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str,
     ``root/<table>``; verdicts go to ``root/delivery_verdicts`` and rejecting
     lines to ``root/csv_quarantine``.
     The verdicts are written first and read back, so the appends and the
-    quarantine join against one stored verdict table; the lines are parsed once.
+    quarantine join against one stored verdict table.
     """
-    load = DeliveryLoad(deliveries)
-    # The verdicts, three appends and the quarantine all read the parsed lines;
-    # keep them for the duration of the load (lost blocks are recomputed).
-    lines = load.lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        verdicts_path = f"{root}/delivery_verdicts"
-        delivery_verdicts(lines).write.mode("errorifexists").parquet(verdicts_path)
-        verdicts = spark.read.parquet(verdicts_path)
-        loaded = loaded_lines(lines, verdicts)
-        for table in registry.table_names():
-            rows = typed_rows(loaded, table).select(*registry.columns(table))
-            if database:
-                write_mode(spark, f"{database}.{table}", rows, "append", root)
-            else:
-                rows.write.mode("append").parquet(f"{root}/{table}")
-        bad_lines(lines).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
-    finally:
-        lines.unpersist()
+    # The parse is cheaper than caching its wide result: each output parses
+    # again, and the route filter of a table's write runs before the parse, so
+    # a table's append only parses that table's lines.
+    lines = DeliveryLoad(deliveries).lines
+    verdicts_path = f"{root}/delivery_verdicts"
+    delivery_verdicts(lines).write.mode("errorifexists").parquet(verdicts_path)
+    verdicts = spark.read.parquet(verdicts_path)
+    loaded = loaded_lines(lines, verdicts)
+    for table in registry.table_names():
+        rows = typed_rows(loaded, table).select(*registry.columns(table))
+        if database:
+            write_mode(spark, f"{database}.{table}", rows, "append", root)
+        else:
+            rows.write.mode("append").parquet(f"{root}/{table}")
+    quarantine(spark, deliveries, verdicts).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
     return verdicts
 
 
+MAX_LISTED_REJECTIONS = 10_000
+
+
+def quarantine(spark: SparkSession, deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The lines that reject their delivery, read only from rejected deliveries.
+
+    Bad lines exist only in rejected deliveries, which the verdict table names
+    (one row per delivery). When none is rejected nothing is read; when a
+    bounded number is, their ids filter the scan before any parsing; beyond
+    that, a semi join picks their lines.
+    """
+    rejected = verdicts.where(F.col("status") == "rejected").select("delivery_id")
+    ids = [r["delivery_id"] for r in rejected.limit(MAX_LISTED_REJECTIONS + 1).collect()]
+    if not ids:
+        return bad_lines(parse_lines(deliveries.where(F.lit(False))))
+    if len(ids) <= MAX_LISTED_REJECTIONS:
+        return bad_lines(parse_lines(deliveries.where(F.col("delivery_id").isin(ids))))
+    return bad_lines(parse_lines(deliveries.join(rejected, "delivery_id", "left_semi")))
+
+
 def redelivered_objects(deliveries: DataFrame) -> DataFrame:
     """Object names delivered more than once, and whether every delivery had the same lines.
 
@@ -143,8 +159,11 @@ def run_csv_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table of rejecting lines and return it as written."""
-    target = f"{run_folder(spark, 'csv_bad_lines')}/csv_quarantine"
-    DeliveryLoad(_deliveries(spark, folder)).bad_lines().write.parquet(target)
+    root = run_folder(spark, "csv_bad_lines")
+    deliveries = _deliveries(spark, folder)
+    delivery_verdicts(parse_lines(deliveries)).write.parquet(f"{root}/delivery_verdicts")
+    target = f"{root}/csv_quarantine"
+    quarantine(spark, deliveries, spark.read.parquet(f"{root}/delivery_verdicts")).write.parquet(target)
     return spark.read.parquet(target)
 
 

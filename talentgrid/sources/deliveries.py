@@ -49,12 +49,15 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     and ``bad``.
     """
     text = strip_carriage_return(F.col("line"))
+    # The split array is produced by a one-row explode: a filter on anything
+    # derived from it (bad lines, a table's lines) cannot be pushed below that
+    # step, so the split runs once per line instead of once per reference.
     lines = spread_if_narrow(deliveries, ["delivery_id", "line_no"]).select(
         "delivery_id", "bucket", "object_name", "arrived_at", "line_no", "line",
         routed_table(F.col("object_name")).alias("table_name"),
         base_name(F.col("object_name")).alias("base_name"),
         (text == "").alias("blank"),
-        F.when(text != "", split_fields(text)).alias("_fields"),
+        F.explode(F.array(F.when(text != "", split_fields(text)))).alias("_fields"),
     )
     # Per-position expressions (compiled) on one split of the line.
     field_cols = [field_value(F.col("_fields"), i).alias(f"f{i + 1}") for i in range(MAX_COLUMNS)]

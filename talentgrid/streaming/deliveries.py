@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid import registry
-from talentgrid.sources.deliveries import parse_lines, typed_rows
+from talentgrid.functions.csv_fields import base_name
+from talentgrid.sources.deliveries import MAX_COLUMNS, parse_lines, typed_rows
 from talentgrid.sources.tables import path_exists, stream_table
 
 
@@ -40,9 +41,21 @@ def delivery_stream_from(spark: SparkSession, path: str, schema, files_per_batch
     return reader.parquet(path)
 
 
-def stage_batch(lines: DataFrame, out: str, batch_id: int) -> None:
-    """Write one micro-batch's parsed lines and per-delivery partial counts (replay-safe)."""
-    lines.write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
+# What later steps read from the staged lines (verdicts and typed rows); the
+# raw line text is not kept.
+STAGED_COLUMNS = (["delivery_id", "object_name", "arrived_at", "line_no", "table_name", "blank"]
+                  + [f"f{i + 1}" for i in range(MAX_COLUMNS)] + ["bad"])
+
+
+def stage_batch(lines: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's parsed lines and per-delivery partial counts (replay-safe).
+
+    The lines are parsed once, written, and read back for the partial counts;
+    the written lines are returned.
+    """
+    path = f"{out}/lines/batch_id={batch_id}"
+    lines.select(*STAGED_COLUMNS).write.mode("overwrite").parquet(path)
+    lines = lines.sparkSession.read.parquet(path)
     partial = lines.groupBy("delivery_id").agg(
         F.any_value("object_name").alias("object_name"),
         F.any_value("table_name").alias("table_name"),
@@ -50,6 +63,7 @@ def stage_batch(lines: DataFrame, out: str, batch_id: int) -> None:
         F.count_if("bad").alias("bad"),
     )
     partial.write.mode("overwrite").parquet(f"{out}/delivery_partials/batch_id={batch_id}")
+    return lines
 
 
 def start_delivery_load(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
@@ -57,17 +71,14 @@ def start_delivery_load(stream: DataFrame, out: str, checkpoint: str, available_
     """Start the streaming load; ``on_batch(spark, out, batch_id)`` runs after each staged batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = parse_lines(batch).persist()
-        try:
-            stage_batch(lines, out, batch_id)
-            hourly = lines.groupBy(
-                F.window("arrived_at", "1 hour").start.alias("window_start"), "base_name", "delivery_id"
-            ).agg(F.count(F.lit(1)).alias("lines"))
-            hourly.write.mode("overwrite").parquet(f"{out}/hourly_partials/batch_id={batch_id}")
-            if on_batch is not None:
-                on_batch(batch.sparkSession, out, batch_id, lines)
-        finally:
-            lines.unpersist()
+        lines = stage_batch(parse_lines(batch), out, batch_id)
+        hourly = batch.groupBy(
+            F.window("arrived_at", "1 hour").start.alias("window_start"),
+            base_name(F.col("object_name")).alias("base_name"), "delivery_id",
+        ).agg(F.count(F.lit(1)).alias("lines"))
+        hourly.write.mode("overwrite").parquet(f"{out}/hourly_partials/batch_id={batch_id}")
+        if on_batch is not None:
+            on_batch(batch.sparkSession, out, batch_id, lines)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -81,7 +92,9 @@ _EMPTY_LINES = (
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
     """The shape of a stream output before any micro-batch has written it."""
-    lines = parse_lines(spark.createDataFrame([], _EMPTY_LINES)).withColumn("batch_id", F.lit(0))
+    lines = parse_lines(spark.createDataFrame([], _EMPTY_LINES)).select(*STAGED_COLUMNS).withColumn(
+        "batch_id", F.lit(0)
+    )
     if name == "lines":
         return lines
     if name == "delivery_partials":
