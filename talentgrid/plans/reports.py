@@ -36,8 +36,12 @@ REPORT_YEAR = 2021
 
 
 def with_hire_time(hires: DataFrame, strict: bool = True) -> DataFrame:
-    """Hires with ``t``, the zone-less hire time (NULL when there is none)."""
-    return hires.withColumn("t", hire_time(F.col("datetime"), strict))
+    """Hires with ``t``, the zone-less hire time (NULL when there is none).
+
+    ``t`` comes out of a one-row explode, so a filter on it (the report year)
+    reads the computed value instead of parsing the text a second time.
+    """
+    return hires.select("*", F.explode(F.array(hire_time(F.col("datetime"), strict))).alias("t"))
 
 
 def _name_order(*cols: str, collation: str | None = None):
