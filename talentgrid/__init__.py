@@ -5,5 +5,3 @@ tables, backs tables up to Avro snapshots and restores them, and reports hires
 per department, job and quarter. Every job is a DataFrame plan; Catalyst picks
 the physical strategy.
 """
-
-__all__ = ["registry"]
