@@ -1,0 +1,25 @@
+"""Spreading narrow inputs across cores, and leaving wide ones alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from talentgrid.operators.partitioning import spread_if_narrow
+
+
+def test_narrow_input_is_spread_and_rows_are_kept(spark):
+    narrow = spark.range(1000).coalesce(1)
+    spread = spread_if_narrow(narrow, ["id"], minimum=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(r["id"] for r in spread.collect()) == list(range(1000))
+
+
+def test_wide_input_is_left_alone(spark):
+    wide = spark.range(1000).repartition(6)
+    assert spread_if_narrow(wide, ["id"], minimum=4) is wide
+
+
+def test_stream_is_left_alone(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id bigint").parquet(f"{scratch}/in")
+    assert spread_if_narrow(stream.select(F.col("id")), ["id"]).isStreaming
