@@ -27,7 +27,7 @@ from talentgrid.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = np.isin(np.arange(256), list(range(65, 91)))
@@ -121,28 +121,22 @@ RULES = (
 )
 
 
-def estimate_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Seconds spent and texts rejected per rule over a sample of at most `sample_rows` texts."""
-
-    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0)
-            for rule in rules:
-                began = time.thread_time()
-                rejected = int(rule.rejects(texts).sum())
-                row = {"rule": rule.name, "seconds": time.thread_time() - began, "rejected": rejected, "rows": len(texts)}
-                yield pa.RecordBatch.from_pylist([row])
-
-    sample = docs.select("text").where(F.col("text").isNotNull()).limit(sample_rows)
-    tried = sample.mapInArrow(trial, "rule string, seconds double, rejected long, rows long")
-    return tried.groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected"),
-                                     F.sum("rows").alias("rows"))
+def estimate_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
+                   sample_rows: int = SAMPLE_ROWS) -> dict[str, tuple[float, float]]:
+    """Seconds per text and share of texts rejected, by rule name, on the first `sample_rows` texts found."""
+    texts = pa.array([row.text for row in docs.select("text").where(F.col("text").isNotNull()).take(sample_rows)], pa.string())
+    found = {}
+    for rule in rules:
+        began = time.thread_time()
+        rejected = int(rule.rejects(texts).sum())
+        found[rule.name] = (time.thread_time() - began) / max(len(texts), 1), rejected / max(len(texts), 1)
+    return found
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
     """The rules by rejections per second of work on the sample, highest first."""
-    gain = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in estimate_rules(docs, rules, sample_rows).collect()}
-    return tuple(sorted(rules, key=lambda rule: -gain.get(rule.name, 0.0)))
+    found = estimate_rules(docs, rules, sample_rows)
+    return tuple(sorted(rules, key=lambda rule: -found[rule.name][1] / max(found[rule.name][0], 1e-9)))
 
 
 def cascade(texts: pa.Array, rules: tuple[Rule, ...], alive: np.ndarray) -> list[str | None]:
