@@ -35,6 +35,11 @@ RARE_RUNS = 4
 SIMILARITY = 0.5
 
 
+def short_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough to tell the words of two short texts apart."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def item_runs(items: DataFrame) -> DataFrame:
     """`item_id`, its `item_words` as hashes, and its `runs` of words in order."""
 
@@ -45,12 +50,12 @@ def item_runs(items: DataFrame) -> DataFrame:
             runs, at = shingles(hashes, words.first, RUN_WORDS)
             yield pa.record_batch({
                 "item_id": batch.column("item_id"),
-                "item_words": pa.ListArray.from_arrays(words.first.astype(np.int32), hashes.view(np.int64)),
+                "item_words": pa.ListArray.from_arrays(words.first.astype(np.int32), short_hashes(hashes)),
                 "runs": pa.ListArray.from_arrays(np.searchsorted(at, words.first).astype(np.int32), runs.view(np.int64)),
             })
 
     return items.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        hashed, "item_id long, item_words array<long>, runs array<long>")
+        hashed, "item_id long, item_words array<int>, runs array<long>")
 
 
 def passages(docs: DataFrame, flags: np.ndarray, reach: int) -> DataFrame:
@@ -73,18 +78,18 @@ def passages(docs: DataFrame, flags: np.ndarray, reach: int) -> DataFrame:
                 owner = np.searchsorted(words.first, at, "right") - 1
                 opens = np.flatnonzero(np.append(True, (np.diff(at) > reach) | (np.diff(owner) > 0)))
                 closes = np.append(opens[1:], len(at))
-                text = owner[opens]
+                text, short = owner[opens], short_hashes(hashes)
                 low = np.maximum(at[opens] - reach, words.first[text])
                 high = np.minimum(at[closes - 1] + RUN_WORDS + reach, words.first[text + 1])
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id").take(pa.array(text)),
                     "first_word": low - words.first[text],
-                    "words": pa.array([hashes[a:b].view(np.int64) for a, b in zip(low, high)], pa.list_(pa.int64())),
+                    "words": pa.array([short[a:b] for a, b in zip(low, high)], pa.list_(pa.int32())),
                     "runs": pa.array([np.unique(runs[a:b]).view(np.int64) for a, b in zip(opens, closes)], pa.list_(pa.int64())),
                 })
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, first_word long, words array<long>, runs array<long>")
+        cut, "doc_id long, first_word long, words array<int>, runs array<long>")
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
