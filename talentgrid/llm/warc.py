@@ -31,6 +31,7 @@ from talentgrid.session import run_folder
 from talentgrid.sources.tables import read_table
 
 MEMBER_BYTES = 8 << 20
+CHUNK_BYTES = 4096
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -107,12 +108,14 @@ def _parse(data: bytes) -> tuple[dict[str, str], bytes, int] | None:
 
 def _member(data: bytes, start: int) -> tuple[bytes, int] | None:
     """Content and end of the gzip member at `start`, or None if it is damaged."""
-    unpacker = zlib.decompressobj(wbits=31)
+    unpacker, content, at = zlib.decompressobj(wbits=31), [], start
     try:
-        content = unpacker.decompress(memoryview(data)[start:])
+        while not unpacker.eof and at < len(data):
+            content.append(unpacker.decompress(data[at : at + CHUNK_BYTES]))
+            at += CHUNK_BYTES
     except zlib.error:
         return None
-    return (content, len(data) - len(unpacker.unused_data)) if unpacker.eof else None
+    return (b"".join(content), min(at, len(data)) - len(unpacker.unused_data)) if unpacker.eof else None
 
 
 def _wanted(content: bytes) -> int:
