@@ -16,6 +16,7 @@ an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +28,21 @@ SLOTS = 6553
 MAX_SLOTS = 1_000_003
 
 
+def preference_order(name: str, slots: int) -> Iterator[int]:
+    """All slots in a shard's own order: a step that is coprime to their prime number visits each once."""
+    digest = hashlib.sha256(name.encode()).digest()
+    start, step = int.from_bytes(digest[:8]) % slots, int.from_bytes(digest[8:16]) % (slots - 1) + 1
+    for k in range(slots):
+        yield (start + step * k) % slots
+
+
 def fill_table(names: list[str], slots: int = SLOTS) -> list[int]:
     """For every slot, the index of the shard that claims it."""
     if not len(names) <= slots <= MAX_SLOTS:
         raise ValueError(f"{len(names)} shards need between {len(names)} and {MAX_SLOTS} slots, not {slots}")
     if slots < 2 or any(slots % d == 0 for d in range(2, int(slots**0.5) + 1)):
         raise ValueError(f"The number of slots must be prime, not {slots}")
-    orders = []
-    for name in names:
-        digest = hashlib.sha256(name.encode()).digest()
-        start, step = int.from_bytes(digest[:8]) % slots, int.from_bytes(digest[8:16]) % (slots - 1) + 1
-        orders.append((start + step * k) % slots for k in range(slots))
+    orders = [preference_order(name, slots) for name in names]
     owner: list[int | None] = [None] * slots
     for turn in range(slots):
         shard = turn % len(names)
