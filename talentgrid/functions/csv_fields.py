@@ -19,8 +19,8 @@ from talentgrid import registry
 # otherwise the text is taken literally up to the next comma. Possessive
 # quantifiers keep the Java regex engine from recursing on long fields.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
-QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
-INTEGER_PATTERN = r"^([+-]?\d+)(?:\.0*)?$"
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
+INTEGER_PATTERN = r"^([+-]?\d+)(?:\.0*)?\z"
 
 
 def strip_carriage_return(line: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Date, optional 'T' or space then hh:mm with optional :ss and fraction, then an
 # optional 'Z' or +-hh:mm offset. Group 1 is the date and clock as written.
 READABLE_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)(?:Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)(?:Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

@@ -11,7 +11,7 @@ SNAPSHOT_FOLDER = "backups"
 STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
 # Table part is lower-case letters and underscores; the stamp is 8 + 6 digits.
-SNAPSHOT_PATTERN = r"^backups/([a-z_]+)_(\d{8})_(\d{6})\.avro$"
+SNAPSHOT_PATTERN = r"^backups/([a-z_]+)_(\d{8})_(\d{6})\.avro\z"
 
 
 def snapshot_table(name: Column) -> Column:

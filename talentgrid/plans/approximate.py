@@ -8,7 +8,9 @@ a hot department or a huge delivery year costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.functions.hire_time import hire_time, is_no_time, is_unreadable, written_date
@@ -66,43 +68,36 @@ def approx_top_jobs(hires: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     small per-job table.
     """
     counts = hires.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.count(F.lit(1)).alias("hires"))
-    with_total = counts.withColumn("_total", F.sum("hires").over(Window.partitionBy()))
-    return with_total.where(F.col("hires") >= F.lit(share) * F.col("_total")).select("job_id", "hires")
+    total = counts.agg(F.sum("hires").alias("_total"))
+    return counts.join(F.broadcast(total), F.col("hires") >= F.lit(share) * F.col("_total")).select("job_id", "hires")
 
 
-def forecast_department_hires(hires: DataFrame, history: int = 8, min_share: float = 0.01) -> DataFrame:
-    """Next quarter's hires per department from a linear trend over its recent quarters.
+def forecast_department_hires(hires: DataFrame, history: int | None = None, until: dt.date | None = None) -> DataFrame:
+    """Next quarter's hires per department from a linear trend over its quarters.
 
-    The last observed quarter is the latest one holding at least ``min_share``
-    of all dated hire rows; later quarters hold only stray rows (times written
-    just past a year's end with an offset) and are left out as incomplete.
-    Quarterly counts per department id are laid on a gap-free grid (a quarter
-    without hires counts 0) ending at that quarter, a least-squares line
-    through the last ``history`` quarters is extended one quarter ahead and
-    floored at zero. The last quarter and the same quarter a year before are
-    returned beside it for comparison.
+    The last quarter used is the latest one that had ended by the day after
+    ``until`` (the day of the newest hire if not given), so a quarter that is
+    still running does not pull the trend down. Quarterly counts per department
+    id are laid on a gap-free grid (a quarter without hires counts 0) ending at
+    that quarter, a least-squares line through them (through the last
+    ``history``, if given) is extended one quarter ahead and floored at zero.
+    The last quarter and the same quarter a year before are returned beside it
+    for comparison.
     """
     dated = hires.withColumn("t", hire_time(F.col("datetime"))).where(F.col("t").isNotNull())
+    until = until or dated.agg(F.max("t").cast("date")).first()[0] or dt.date(1970, 1, 1)
+    after = until + dt.timedelta(days=1)
+    last = after.year * 4 + (after.month - 1) // 3 - 1
     index = (F.year("t") * 4 + F.quarter("t") - 1).alias("qi")
     counts = dated.groupBy("department_id", index).agg(
         F.count(F.lit(1)).alias("hires"), F.max(F.col("department_id").isNotNull()).alias("_known")
     ).where("_known").drop("_known")
-    # One row per (department, quarter) is left, so the quarter totals and the
-    # last complete quarter are taken over that small table.
-    everything = Window.partitionBy()
-    per_quarter = Window.partitionBy("qi")
-    sized = counts.select(
-        "*",
-        F.sum("hires").over(per_quarter).alias("_quarter_rows"),
-        F.sum("hires").over(everything).alias("_all_rows"),
-    )
-    complete = F.when(F.col("_quarter_rows") >= F.lit(min_share) * F.col("_all_rows"), F.col("qi"))
-    with_last = sized.withColumn("last_qi", F.max(complete).over(everything))
-    counts = with_last.where(F.col("qi") <= F.col("last_qi")).select("department_id", "qi", "hires", "last_qi")
+    counts = counts.where(F.col("qi") <= last).withColumn("last_qi", F.lit(last))
     span = counts.groupBy("department_id", "last_qi").agg(F.min("qi").alias("first_qi"))
+    first = F.greatest("first_qi", F.lit(last - history + 1)) if history else F.col("first_qi")
     grid = span.select(
         "department_id", "last_qi",
-        F.explode(F.sequence(F.greatest("first_qi", F.col("last_qi") - history + 1), F.col("last_qi"))).alias("qi"),
+        F.explode(F.sequence(first, F.col("last_qi"))).alias("qi"),
     )
     filled = grid.join(counts.drop("last_qi"), ["department_id", "qi"], "left").fillna(0, ["hires"])
     x = (F.col("qi") - F.col("last_qi")).cast("double")

@@ -163,13 +163,13 @@ def run_dedupe_hired_employees(spark: SparkSession, folder: str, output: str | N
 
 
 def hire_time_formats(hires: DataFrame) -> DataFrame:
-    """Hire-time text shapes (digits shown as 9) with their row counts and whether they are readable."""
-    from talentgrid.functions.hire_time import is_no_time, is_unreadable
+    """Hire-time text shapes (digits shown as 9) with their row counts and how many rows are unreadable."""
+    from talentgrid.functions.hire_time import is_unreadable
 
     shape = F.regexp_replace(F.col("datetime"), r"\d", "9")
     return hires.groupBy(shape.alias("shape")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.max(~is_no_time(F.col("datetime")) & ~is_unreadable(F.col("datetime"))).alias("readable"),
+        F.count_if(is_unreadable(F.col("datetime"))).alias("unreadable"),
         F.min("datetime").alias("example"),
     )
 

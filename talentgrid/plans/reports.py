@@ -271,6 +271,7 @@ def run_hires_by_quarter_json(spark: SparkSession, folder: str) -> DataFrame:
     rows = hires_by_quarter_json(*_tables(spark, folder, "hired_employees", "departments", "jobs"))
     target = f"{run_folder(spark, 'hires_by_quarter_json')}/hires_by_quarter.jsonl"
     rows.write.parquet(f"{target}.rows")
-    written = spark.read.parquet(f"{target}.rows")
+    # Rows come back in the order of files; the report's order has to be made again.
+    written = spark.read.parquet(f"{target}.rows").orderBy(*_name_order("department", "job"))
     written.select("json").write.text(target)
     return written

@@ -1,4 +1,4 @@
--- Intervals between consecutive registered-table snapshots (by name stamp) longer than seven days.
+-- Intervals between consecutive registered-table snapshots (by name stamp) in which a weekly backup was missed.
 WITH cat AS (
   SELECT name, regexp_extract(name, '^backups/([a-z_]+)_', 1) AS table_name,
          try_strptime(regexp_extract(name, '_([0-9]{8}_[0-9]{6})\.avro$', 1), '%Y%m%d_%H%M%S') AS stamp
@@ -19,5 +19,5 @@ d AS (
   FROM seq WHERE previous_stamp IS NOT NULL
 )
 SELECT table_name, previous_name, name, CAST(days AS DOUBLE) AS days,
-       CAST(ceil(days / 7) - 1 AS BIGINT) AS missed
-FROM d WHERE days > 7
+       CAST(round(days / 7) - 1 AS BIGINT) AS missed
+FROM d WHERE round(days / 7) > 1

@@ -163,12 +163,12 @@ def chosen_snapshot_rows(listing: DataFrame, snapshot_rows: DataFrame, table: st
 
     The chosen name is one value, so it is fetched first and applied as a plain
     equality filter: the filter reaches the Parquet scan, and row groups of
-    every other snapshot are skipped.
+    every other snapshot are skipped. With no snapshot for the table, raises.
     """
     name = chosen_snapshot(listing, table)
-    keep = F.col("snapshot_name") == F.lit(name) if name else F.lit(False)
-    picked = snapshot_rows.where(keep)
-    return picked.select(*registry.columns(table))
+    if name is None:
+        raise LookupError(f"no snapshot of {table} in the backup listing")
+    return snapshot_rows.where(F.col("snapshot_name") == F.lit(name)).select(*registry.columns(table))
 
 
 def restore_table(spark: SparkSession, table: str, listing: DataFrame, snapshot_rows: DataFrame,
@@ -294,10 +294,11 @@ def run_backup_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_gaps(listing: DataFrame, cadence_days: int = 7) -> DataFrame:
-    """Intervals between consecutive snapshots of a registered table longer than the backup cadence.
+    """Intervals between consecutive snapshots of a registered table in which a backup was missed.
 
     Snapshots are ordered by the stamp in their names; ``missed`` is how many
-    scheduled backups the interval skipped. The window runs per table over the
+    scheduled backups the interval skipped, to the nearest whole number, so that
+    a slightly late backup counts as made. The window runs per table over the
     listing, one row per snapshot.
     """
     from pyspark.sql import Window
@@ -308,11 +309,12 @@ def snapshot_gaps(listing: DataFrame, cadence_days: int = 7) -> DataFrame:
         "table_name", "name", "stamp",
         F.lag("stamp").over(w).alias("previous_stamp"), F.lag("name").over(w).alias("previous_name"),
     )
-    days = (F.unix_micros(F.col("stamp").cast("timestamp")) - F.unix_micros(F.col("previous_stamp").cast("timestamp"))) / 86_400_000_000
+    # Stamps have no zone; their difference must not depend on the session's.
+    days = F.expr("timestampdiff(MICROSECOND, previous_stamp, stamp)") / 86_400_000_000
     gaps = previous.where(F.col("previous_stamp").isNotNull()).withColumn("days", days)
-    return gaps.where(F.col("days") > cadence_days).select(
+    return gaps.where(F.round(F.col("days") / cadence_days) > 1).select(
         "table_name", "previous_name", "name", F.col("days").cast("double").alias("days"),
-        (F.ceil(F.col("days") / cadence_days) - 1).cast("bigint").alias("missed"),
+        (F.round(F.col("days") / cadence_days) - 1).cast("bigint").alias("missed"),
     )
 
 

@@ -47,14 +47,19 @@ def parse_requests(spark: SparkSession, requests: DataFrame) -> DataFrame:
             F.expr("try_parse_json(body)").alias("_v"),
             F.from_json(F.col("body"), "struct<values: array<string>>").getField("values").alias("_raw"),
         )
+        # A parse stops at the end of the object, so text after it shows only in what the body is put into.
+        alone = F.size(F.expr("try_variant_get(try_parse_json(concat('[', body, ']')), '$', 'array<variant>')")) == 1
+        closed = F.expr("try_variant_get(try_parse_json(concat('{\"b\":', body, ',\"end\":1}')), '$.end', 'int')") == 1
         parsed = parsed.select(
             "*",
+            F.coalesce(alone & closed, F.lit(False)).alias("_whole"),
             _string_member("_v", "$.table").alias("table_name"),
             _string_member("_v", "$.mode").alias("mode"),
             F.expr("try_variant_get(_v, '$.values', 'array<variant>')").alias("_rows"),
         )
         envelope_ok = (
-            _in(F.col("table_name"), registry.table_names())
+            F.col("_whole")
+            & _in(F.col("table_name"), registry.table_names())
             & _in(F.col("mode"), registry.WRITE_MODES)
             & F.col("_rows").isNotNull()
             & F.col("_raw").isNotNull()
@@ -65,7 +70,7 @@ def parse_requests(spark: SparkSession, requests: DataFrame) -> DataFrame:
             failure = F.when(
                 F.col("table_name") == table, F.expr(J.first_row_failure("_rows", "_raw", table))
             ).otherwise(failure)
-        parsed = parsed.select("*", envelope_ok.alias("_envelope_ok"), failure.alias("_failure")).drop("_v")
+        parsed = parsed.select("*", envelope_ok.alias("_envelope_ok"), failure.alias("_failure")).drop("_v", "_whole")
 
     declared = _declared_types()
     column = F.col("_failure.col")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ def test_lag_quantiles_within_one_percent_of_rank(spark, small):
     pdf = rows.toPandas()
     from talentgrid.functions.hire_time import READABLE_PATTERN
 
-    pdf = pdf[pdf["datetime"].notna() & pdf["datetime"].str.match(READABLE_PATTERN)].copy()
+    pdf = pdf[pdf["datetime"].notna() & pdf["datetime"].str.match(READABLE_PATTERN.replace(r"\z", r"\Z"))].copy()
     pdf["hire_date"] = pdf["datetime"].str.slice(0, 10).astype("datetime64[ns]")
     arrived = pdf["arrived_at"].dt.tz_localize(None) if pdf["arrived_at"].dt.tz is not None else pdf["arrived_at"]
     pdf["arrival"] = arrived.dt.floor("D")
@@ -75,10 +77,22 @@ def test_forecast_matches_least_squares(spark):
         if q not in (2, 3):
             rows.append((k, "y", f"{year}-{month:02d}-20", 2, 1))
     hires = spark.createDataFrame(rows, "id bigint, name string, datetime string, department_id bigint, job_id bigint")
-    out = {r["department_id"]: r for r in approximate.forecast_department_hires(hires, min_share=0.0).collect()}
+    out = {r["department_id"]: r for r in approximate.forecast_department_hires(hires, until=dt.date(2023, 12, 31)).collect()}
     assert (out[1]["year"], out[1]["quarter"]) == (2024, 1)
     for dep, series in ((1, [10 + 2 * q for q in range(8)]), (2, [0 if q in (2, 3) else 1 for q in range(8)])):
         slope, intercept = np.polyfit(np.arange(-7, 1, dtype=float), np.array(series, dtype=float), 1)
         assert out[dep]["forecast_hires"] == pytest.approx(max(0.0, intercept + slope), rel=1e-9, abs=1e-9)
         assert out[dep]["last_quarter_hires"] == series[-1]
         assert out[dep]["same_quarter_last_year"] == series[-4]
+
+
+def test_forecast_uses_a_long_history_by_default(spark):
+    # made-up hires: thirty years with as many hires in every quarter, plus one stray hire on New Year's Day
+    rows = [(f"{year}-{month:02d}-28", 1) for year in range(1994, 2024) for month in (3, 6, 9, 12) for _ in range(2)]
+    rows += [("2023-12-31", 1), ("2024-01-01", 1)]
+    hires = spark.createDataFrame(rows, "datetime string, department_id bigint")
+    (found,) = approximate.forecast_department_hires(hires).collect()
+    series = [2.0] * 119 + [3.0]
+    slope, intercept = np.polyfit(np.arange(-119, 1, dtype=float), series, 1)
+    assert (found["year"], found["quarter"], found["quarters_used"]) == (2024, 1, 120)
+    assert found["forecast_hires"] == pytest.approx(intercept + slope)

@@ -64,3 +64,13 @@ def test_routes_and_snapshot_names(spark):
     df = spark.createDataFrame([(n,) for n in snaps], "n string")
     rows = df.select(snapshot_table(F.col("n")), snapshot_stamp(F.col("n"))).collect()
     assert [tuple(r) for r in rows] == [("jobs", dt.datetime(2021, 1, 4, 12, 0)), ("jobs", None), (None, None)]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r", "\r\n", "\u2028"])
+def test_a_line_break_at_the_end_is_not_ignored(spark, ending):
+    row = spark.range(1).select(
+        is_unreadable(F.lit("2021-03-04T10:15:00Z" + ending)).alias("time"),
+        is_integer_field(F.lit("5" + ending)).alias("integer"),
+        snapshot_table(F.lit("backups/jobs_20210101_000000.avro" + ending)).alias("snapshot"),
+    ).first()
+    assert (row["time"], row["integer"], row["snapshot"]) == (True, False, None)

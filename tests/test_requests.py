@@ -191,3 +191,12 @@ def test_fail_mode_creates_an_absent_table_once(spark, scratch):
     assert sorted(r["id"] for r in spark.table(f"{db}.jobs").collect()) == [1, 3]
     assert sorted(r["id"] for r in spark.table(f"{db}.departments").collect()) == [1]
     assert spark.table(f"{db}.hired_employees").count() == 0
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # made-up request bodies that start with a valid object and go on
+    good = body("departments", [{"id": 1, "department": "Sales"}])
+    endings = [" garbage", good, "}", ",", "]", ',"end":1}', "  \n"]
+    rows = [(i, T0, "c", good + ending) for i, ending in enumerate(endings)]
+    found = parse_requests(spark, spark.createDataFrame(rows, SCHEMA)).orderBy("request_id").collect()
+    assert [r["verdict"] for r in found] == ["envelope"] * 6 + ["accepted"]
