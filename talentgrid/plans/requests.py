@@ -182,7 +182,10 @@ def run_ingest_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "ingest_insert_requests")
     database = f"talentgrid_{uuid.uuid4().hex[:12]}"
     copy_tables(spark, folder, database, root)
-    return ingest_requests(spark, read_table(spark, folder, "insert_requests"), database, root)
+    try:
+        return ingest_requests(spark, read_table(spark, folder, "insert_requests"), database, root)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def run_insert_request_errors(spark: SparkSession, folder: str) -> DataFrame:

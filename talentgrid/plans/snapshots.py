@@ -31,7 +31,7 @@ from talentgrid.operators.aggregates import latest_by, multiset_difference
 from talentgrid.plans.reports import departments_above_mean
 from talentgrid.session import run_folder
 from talentgrid.sinks.avro import AVRO_FORMAT, read_avro, write_avro
-from talentgrid.sinks.tables import replace_rows
+from talentgrid.sinks.tables import create_table, replace_rows
 from talentgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -293,6 +293,42 @@ def run_backup_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+def snapshot_restore_check(spark: SparkSession, listing: DataFrame, manifest: DataFrame,
+                           snapshot_rows: dict[str, DataFrame], root: str) -> DataFrame:
+    """Restore drill: whether each registered table's newest snapshot restores to the rows its manifest claims.
+
+    Every snapshot is restored into a scratch database, which is dropped again;
+    stored tables are not touched. A table without a snapshot gets nulls and
+    does not match. Only one count per table reaches the driver.
+    """
+    database = _run_database(spark, root)
+    found = []
+    try:
+        for table in registry.table_names():
+            name = chosen_snapshot(listing, table)
+            if name is None:
+                found.append((table, None, None, None, False))
+                continue
+            rows = chosen_snapshot_rows(listing, snapshot_rows[table], table)
+            restored = create_table(spark, f"{database}.{table}", rows, f"{root}/{table}").count()
+            claimed = manifest.where(F.col("snapshot_name") == name).agg(F.sum("rows")).first()[0] or 0
+            found.append((table, name, claimed, restored, claimed == restored))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return spark.createDataFrame(
+        found, "table_name string, snapshot_name string, manifest_rows bigint, restored_rows bigint, matches boolean")
+
+
+def run_snapshot_restore_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the restore drill over the folder's backup listing, manifest and snapshot rows."""
+    tables = {"departments": "department_snapshots", "jobs": "job_snapshots", "hired_employees": "hire_snapshots"}
+    return snapshot_restore_check(
+        spark, _listing(spark, folder), read_table(spark, folder, "snapshot_manifest"),
+        {table: read_table(spark, folder, stored) for table, stored in tables.items()},
+        run_folder(spark, "snapshot_restore_check"),
+    )
+
+
 def snapshot_gaps(listing: DataFrame, cadence_days: int = 7) -> DataFrame:
     """Intervals between consecutive snapshots of a registered table in which a backup was missed.
 

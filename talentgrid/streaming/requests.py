@@ -109,6 +109,7 @@ def run_stream_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
     database = f"talentgrid_{uuid.uuid4().hex[:12]}"
     copy_tables(spark, folder, database, root)
     apply_stream(spark, f"{root}/out", database, root)
+    spark.sql(f"DROP DATABASE {database} CASCADE")
     streamed_verdicts(spark, f"{root}/out").write.parquet(f"{root}/request_verdicts")
     return spark.read.parquet(f"{root}/request_verdicts")
 

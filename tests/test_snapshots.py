@@ -139,3 +139,22 @@ def test_snapshot_jobs_match_reference_sql(spark, small, name):
     cols, expected = duckdb_rows(small, reference_sql(name))
     assert df.columns == cols
     assert diff([tuple(r) for r in df.collect()], expected) == ""
+
+
+def test_restore_check_on_hand_made_snapshots(spark, scratch):
+    # made-up listing: departments match over two manifest entries, jobs lack a row, hires have no snapshot
+    listing = spark.createDataFrame(
+        [("backups/departments_20240101_000000.avro", "b", dt.datetime(2024, 1, 1), 1),
+         ("backups/departments_20230101_000000.avro", "b", dt.datetime(2023, 1, 1), 1),
+         ("backups/jobs_20240101_000000.avro", "b", dt.datetime(2024, 1, 1), 1)],
+        "name string, bucket string, time_created timestamp, size bigint")
+    departments, jobs = (f"backups/{t}_20240101_000000.avro" for t in ("departments", "jobs"))
+    manifest = spark.createDataFrame([(1, departments, "departments", 2), (2, departments, "departments", 1), (3, jobs, "jobs", 2)],
+                                     "entry_id bigint, snapshot_name string, table_name string, rows bigint")
+    rows = {"departments": spark.createDataFrame([(departments, i, "x") for i in (1, 1, 2)], "snapshot_name string, id bigint, department string"),
+            "jobs": spark.createDataFrame([(jobs, 1, "x"), ("other", 2, "y")], "snapshot_name string, id bigint, job string"),
+            "hired_employees": None}
+    before = len(spark.catalog.listDatabases())
+    found = {tuple(r) for r in snapshots.snapshot_restore_check(spark, listing, manifest, rows, f"{scratch}/drill").collect()}
+    assert found == {("departments", departments, 3, 3, True), ("jobs", jobs, 2, 1, False), ("hired_employees", None, None, None, False)}
+    assert len(spark.catalog.listDatabases()) == before
