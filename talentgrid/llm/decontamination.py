@@ -143,8 +143,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, similarity: float
 
 def clean_documents(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaks = contaminated_documents(docs, items, similarity).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("leaking_id"), "left_anti")
+    leaks = contaminated_documents(docs, items, similarity).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def run_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
