@@ -28,7 +28,7 @@ from talentgrid.sources.requests import (
     request_log,
     row_problems,
 )
-from talentgrid.sources.tables import read_table
+from talentgrid.sources.tables import path_exists, read_table
 
 REQUEST_WINDOW = "10 minutes"
 
@@ -89,15 +89,33 @@ def settle_absent_tables(log: DataFrame, absent: list[str]) -> DataFrame:
     )
 
 
-def apply_log(spark: SparkSession, log: DataFrame, database: str, root: str) -> None:
+def _not_applied(spark: SparkSession, rows: DataFrame, replaced: bool, log: DataFrame, table: str,
+                 record: str) -> tuple[DataFrame, bool]:
+    """What is left to write to a table when `record` lists the requests it already holds."""
+    if not path_exists(spark, record):
+        return rows, replaced
+    applied = spark.read.parquet(record)
+    if replaced and applied.where(F.col("request_id") == last_replace(log, table)[1]).isEmpty():
+        return rows, True
+    return rows.join(applied, "request_id", "left_anti"), False
+
+
+def apply_log(spark: SparkSession, log: DataFrame, database: str, root: str, record: str | None = None) -> None:
     """Write the accepted rows of a request log to the catalog tables of ``database``.
 
     One write per table: an append when the log holds no accepted replace for
     it, otherwise a staged replace with the rows from the last replace on (the
     old rows stay until the new ones are written). A missing table is created.
+
+    With a ``record`` folder, the requests written to each table are noted there
+    after its write, and later calls leave them out. A growing log can so be
+    applied again and again, also after a stop between two tables.
     """
     for table in registry.table_names():
         rows, replaced = rows_to_write(log, table)
+        if record:
+            rows, replaced = _not_applied(spark, rows, replaced, log, table, f"{record}/{table}")
+        written = rows.select("request_id").distinct()
         rows = rows.select(*registry.columns(table))
         name = f"{database}.{table}"
         if replaced:
@@ -106,6 +124,8 @@ def apply_log(spark: SparkSession, log: DataFrame, database: str, root: str) ->
             append_rows(spark, name, rows)
         else:
             create_table(spark, name, rows, f"{root}/{table}/initial")
+        if record:
+            written.write.mode("append").parquet(f"{record}/{table}")
 
 
 def ingest_requests(spark: SparkSession, requests: DataFrame, database: str, root: str) -> DataFrame:

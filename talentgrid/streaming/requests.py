@@ -93,8 +93,8 @@ def current_outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def apply_stream(spark: SparkSession, out: str, database: str, root: str) -> None:
-    """Write the tables as the logged requests leave them (one write per table)."""
-    apply_log(spark, logged_requests(spark, out), database, root)
+    """Write the logged requests to the tables, leaving out those that an earlier call wrote (one write per table)."""
+    apply_log(spark, logged_requests(spark, out), database, root, record=f"{root}/applied_requests")
 
 
 def run_stream_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
