@@ -68,8 +68,8 @@ def approx_top_jobs(hires: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     small per-job table.
     """
     counts = hires.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.count(F.lit(1)).alias("hires"))
-    total = counts.agg(F.sum("hires").alias("_total"))
-    return counts.join(F.broadcast(total), F.col("hires") >= F.lit(share) * F.col("_total")).select("job_id", "hires")
+    total = hires.agg(F.count("job_id")).first()[0]
+    return counts.where(F.col("hires") >= share * total)
 
 
 def forecast_department_hires(hires: DataFrame, history: int | None = None, until: dt.date | None = None) -> DataFrame:
