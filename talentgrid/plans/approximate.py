@@ -63,9 +63,8 @@ def approx_delivery_lag_quantiles(delivered_hires: DataFrame, accuracy: int = QU
 def approx_top_jobs(hires: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Job ids holding at least ``share`` of all hire rows that name a job, with their row counts.
 
-    Counting is exact and the counts are combined map-side, so one pass over
-    the hires yields one row per job id; the share is then taken over that
-    small per-job table.
+    Counting is exact and the counts are combined map-side. The total is one
+    number, counted first, so no step needs all job ids together.
     """
     counts = hires.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.count(F.lit(1)).alias("hires"))
     total = hires.agg(F.count("job_id")).first()[0]
