@@ -20,6 +20,12 @@ from talentgrid import registry
 # quantifiers keep the Java regex engine from recursing on long fields.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
+# In a whole file a quoted field runs to its closing quote, over commas and line
+# breaks; text after that quote joins the field. The last one may never close.
+FILE_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\r\n]*+|\z)|[^,\r\n]*+)'
+FILE_RECORD = rf"(?:\r\n|\r|\n)({FILE_FIELD}(?:,{FILE_FIELD})*+)"
+CLOSED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
+UNCLOSED_PATTERN = r'^"(?:[^"]++|"")*+\z'
 INTEGER_PATTERN = r"^([+-]?\d+)(?:\.0*)?\z"
 
 
@@ -45,6 +51,30 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def file_records(content: Column) -> Column:
+    """array<string> of the non-empty records of a whole CSV file, line breaks inside quotes kept."""
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), content), F.lit(FILE_RECORD), 1)
+    return F.filter(records, lambda record: record != "")
+
+
+def record_fields(record: Column) -> Column:
+    """array<string> of the raw fields (quotes still on) of one record of a whole file."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FILE_FIELD})"), 1)
+
+
+def is_unclosed(field: Column) -> Column:
+    """Whether a raw field of a whole file starts with a quote that nothing closes."""
+    return F.coalesce(field.rlike(UNCLOSED_PATTERN), F.lit(False))
+
+
+def record_field_value(raw_fields: Column, position: int) -> Column:
+    """The value of one field (0-based) of a record of a whole file; null tokens and missing fields are NULL."""
+    field = F.get(raw_fields, position)
+    inside = F.replace(F.regexp_extract(field, CLOSED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, CLOSED_PATTERN, 2)))
+    return null_token_to_null(text.otherwise(field))
+
+
 def null_token_to_null(field: Column) -> Column:
     """NULL for the null tokens; every other text unchanged."""
     return F.when(field.isin(*registry.CSV_NULL_TOKENS), F.lit(None).cast("string")).otherwise(field)

@@ -10,6 +10,8 @@ report shows where that happens.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,14 @@ from talentgrid import registry
 from talentgrid.functions.hire_time import is_unreadable
 from talentgrid.plans.reports import hires_by_quarter
 from talentgrid.session import run_folder
-from talentgrid.sinks.tables import write_mode
+from talentgrid.sinks.tables import write_mode, write_parquet
 from talentgrid.sources.deliveries import (
+    MAX_COLUMNS,
+    as_one_shape,
     bad_lines,
     delivery_verdicts,
     loaded_lines,
+    parse_files,
     parse_lines,
     typed_rows,
 )
@@ -58,24 +63,39 @@ class DeliveryLoad:
         return bad_lines(self.lines)
 
 
+# What a load keeps of each parsed line; the text only of lines that go to the quarantine.
+STORED_COLUMNS = ["delivery_id", "object_name", "line_no", "table_name", "blank",
+                  *[f"f{i + 1}" for i in range(MAX_COLUMNS)], "extra_field", "bad_integer", "bad"]
+
+
+def store_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write parsed lines once, in a folder per table, and return them as written.
+
+    Verdicts, each table's rows and the quarantine are then column-pruned scans,
+    and raw text is read and parsed a single time.
+    """
+    kept = [c for c in (*STORED_COLUMNS, "arrived_at", "unclosed_quote") if c in lines.columns]
+    stored = lines.select(*kept, F.when(F.col("bad"), F.col("line")).alias("line"))
+    stored.write.mode("errorifexists").partitionBy("table_name").parquet(path)
+    return lines.sparkSession.read.schema(stored.schema).parquet(path)
+
+
 def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str,
                       database: str | None = None) -> DataFrame:
-    """Load deliveries into the registered tables and return the verdict table.
+    """Load deliveries into the registered tables and return the verdict table (see :func:`load_lines`)."""
+    return load_lines(spark, parse_lines(deliveries), root, database)
+
+
+def load_lines(spark: SparkSession, parsed: DataFrame, root: str, database: str | None = None) -> DataFrame:
+    """Load parsed lines into the registered tables and return the verdict table.
 
     Loaded rows are appended to the catalog tables of ``database`` when one is
     named (a missing table is created), else to Parquet folders
     ``root/<table>``; verdicts go to ``root/delivery_verdicts`` and rejecting
     lines to ``root/csv_quarantine``.
-    The verdicts are written first and read back, so the appends and the
-    quarantine join against one stored verdict table.
     """
-    # The parse is cheaper than caching its wide result: each output parses
-    # again, and the route filter of a table's write runs before the parse, so
-    # a table's append only parses that table's lines.
-    lines = DeliveryLoad(deliveries).lines
-    verdicts_path = f"{root}/delivery_verdicts"
-    delivery_verdicts(lines).write.mode("errorifexists").parquet(verdicts_path)
-    verdicts = spark.read.parquet(verdicts_path)
+    lines = store_lines(parsed, f"{root}/parsed_lines")
+    verdicts = write_parquet(spark, delivery_verdicts(lines), f"{root}/delivery_verdicts")
     loaded = loaded_lines(lines, verdicts)
     for table in registry.table_names():
         rows = typed_rows(loaded, table).select(*registry.columns(table))
@@ -83,28 +103,28 @@ def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str,
             write_mode(spark, f"{database}.{table}", rows, "append", root)
         else:
             rows.write.mode("append").parquet(f"{root}/{table}")
-    quarantine(spark, deliveries, verdicts).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
+    bad_lines(lines).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
     return verdicts
 
 
-MAX_LISTED_REJECTIONS = 10_000
-
+def salvage_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """Rescue the sound records of rejected CSV files and return them.
 
-def quarantine(spark: SparkSession, deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The lines that reject their delivery, read only from rejected deliveries.
-
-    Bad lines exist only in rejected deliveries, which the verdict table names
-    (one row per delivery). When none is rejected nothing is read; when a
-    bounded number is, their ids filter the scan before any parsing; beyond
-    that, a semi join picks their lines.
+    Rescued rows are appended to Parquet folders ``root/<table>``; the bad
+    records go to ``root/csv_quarantine`` with file, position and reason.
+    Together they are all records of the rejected files.
     """
-    rejected = verdicts.where(F.col("status") == "rejected").select("delivery_id")
-    ids = [r["delivery_id"] for r in rejected.limit(MAX_LISTED_REJECTIONS + 1).collect()]
-    if not ids:
-        return bad_lines(parse_lines(deliveries.where(F.lit(False))))
-    if len(ids) <= MAX_LISTED_REJECTIONS:
-        return bad_lines(parse_lines(deliveries.where(F.col("delivery_id").isin(ids))))
-    return bad_lines(parse_lines(deliveries.join(rejected, "delivery_id", "left_semi")))
+    lines = store_lines(parse_files(files), f"{root}/parsed_lines")
+    rejected = lines.where("bad").select("delivery_id").distinct()
+    sound = lines.where(~F.col("bad") & ~F.col("blank")).join(rejected, "delivery_id", "left_semi")
+    frames = []
+    for table in registry.table_names():
+        rows = typed_rows(sound, table)
+        rows.select(*registry.columns(table)).write.mode("append").parquet(f"{root}/{table}")
+        frames.append(as_one_shape(rows, table, "delivery_id", "line_no"))
+    bad_lines(lines).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
+    rescued = reduce(DataFrame.unionByName, frames)
+    return rescued.withColumnsRenamed({"delivery_id": "file_id", "line_no": "record_no"})
 
 
 def redelivered_objects(deliveries: DataFrame) -> DataFrame:
@@ -159,12 +179,8 @@ def run_csv_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table of rejecting lines and return it as written."""
-    root = run_folder(spark, "csv_bad_lines")
-    deliveries = _deliveries(spark, folder)
-    delivery_verdicts(parse_lines(deliveries)).write.parquet(f"{root}/delivery_verdicts")
-    target = f"{root}/csv_quarantine"
-    quarantine(spark, deliveries, spark.read.parquet(f"{root}/delivery_verdicts")).write.parquet(target)
-    return spark.read.parquet(target)
+    found = bad_lines(parse_lines(_deliveries(spark, folder)))
+    return write_parquet(spark, found, f"{run_folder(spark, 'csv_bad_lines')}/csv_quarantine")
 
 
 def run_redelivered_objects(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,15 +22,17 @@ from talentgrid import registry
 from talentgrid.functions.csv_fields import (
     base_name,
     field_value,
+    file_records,
     integer_value,
     is_integer_field,
+    is_unclosed,
+    record_field_value,
+    record_fields,
     routed_table,
     split_fields,
     strip_carriage_return,
 )
 
-from talentgrid.operators.partitioning import spread_if_narrow
-
 MAX_COLUMNS = max(len(cols) for cols in registry.REGISTRY.values())
 
 
@@ -52,7 +54,7 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     # The split array is produced by a one-row explode: a filter on anything
     # derived from it (bad lines, a table's lines) cannot be pushed below that
     # step, so the split runs once per line instead of once per reference.
-    lines = spread_if_narrow(deliveries, ["delivery_id", "line_no"]).select(
+    lines = deliveries.select(
         "delivery_id", "bucket", "object_name", "arrived_at", "line_no", "line",
         routed_table(F.col("object_name")).alias("table_name"),
         base_name(F.col("object_name")).alias("base_name"),
@@ -61,8 +63,37 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     )
     # Per-position expressions (compiled) on one split of the line.
     field_cols = [field_value(F.col("_fields"), i).alias(f"f{i + 1}") for i in range(MAX_COLUMNS)]
-    lines = lines.select("*", F.size("_fields").alias("_n"), *field_cols).drop("_fields")
+    return _judged(lines.select("*", F.size("_fields").alias("_n"), *field_cols).drop("_fields"))
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Every record of whole CSV files, shaped like :func:`parse_lines`, with fields that may span lines.
+
+    Takes ``file_id``, ``object_name`` and ``content``. ``delivery_id`` is the
+    file's id, ``line_no`` the record's position among the file's records and
+    ``line`` its text. A quote that nothing closes makes its record bad
+    (``unclosed_quote``). A file without records, or one that no table takes,
+    gives one blank row, so that it still gets a verdict.
+    """
+    table = routed_table(F.col("object_name"))
+    records = files.select(
+        F.col("file_id").alias("delivery_id"), "object_name", table.alias("table_name"),
+        F.posexplode_outer(F.when(table.isNotNull(), file_records(F.col("content")))).alias("_pos", "line"),
+    )
+    fields = records.select(
+        "delivery_id", "object_name", "table_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line",
+        F.col("line").isNull().alias("blank"),
+        F.explode(F.array(F.when(F.col("line").isNotNull(), record_fields(F.col("line"))))).alias("_fields"),
+    )
+    values = [record_field_value(F.col("_fields"), i).alias(f"f{i + 1}") for i in range(MAX_COLUMNS)]
+    unclosed = is_unclosed(F.try_element_at("_fields", F.lit(-1)))
+    return _judged(
+        fields.select("*", F.size("_fields").alias("_n"), unclosed.alias("unclosed_quote"), *values).drop("_fields")
+    )
 
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """Adds whether a line, by its number of fields (``_n``), its integers or an open quote, rejects its delivery."""
     width = _per_table({t: F.lit(len(c)) for t, c in registry.REGISTRY.items()}, F.lit(None))
     int_ok = _per_table(
         {
@@ -74,10 +105,11 @@ def parse_lines(deliveries: DataFrame) -> DataFrame:
     routed_line = F.col("table_name").isNotNull() & ~F.col("blank")
     extra = routed_line & (F.col("_n") > width)
     bad_int = routed_line & ~extra & ~int_ok
+    unclosed = F.col("unclosed_quote") if "unclosed_quote" in lines.columns else F.lit(False)
     return (
         lines.withColumn("extra_field", extra)
         .withColumn("bad_integer", bad_int)
-        .withColumn("bad", extra | bad_int)
+        .withColumn("bad", extra | bad_int | unclosed)
         .drop("_n")
     )
 
@@ -122,10 +154,24 @@ def typed_rows(lines: DataFrame, table: str) -> DataFrame:
     for i, (column, kind) in enumerate(registry.REGISTRY[table]):
         field = F.col(f"f{i + 1}")
         cols.append((integer_value(field) if kind == registry.INT else field).alias(column))
-    return lines.where(F.col("table_name") == table).select("delivery_id", "line_no", "arrived_at", *cols)
+    place = [c for c in ("delivery_id", "line_no", "arrived_at") if c in lines.columns]
+    return lines.where(F.col("table_name") == table).select(*place, *cols)
+
+
+def as_one_shape(rows: DataFrame, table: str, *others: str) -> DataFrame:
+    """Rows of any registered table in one shape: ``label`` is the department, job or employee name."""
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    hires = table == "hired_employees"
+    return rows.select(
+        *others, F.lit(table).alias("table_name"), "id", F.col(registry.columns(table)[1]).alias("label"),
+        (F.col("datetime") if hires else text).alias("datetime"),
+        (F.col("department_id") if hires else number).alias("department_id"),
+        (F.col("job_id") if hires else number).alias("job_id"),
+    )
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Lines that by themselves reject their routed delivery, with the reason."""
-    reason = F.when(F.col("extra_field"), "extra_field").otherwise("bad_integer")
+    reason = F.when(F.col("extra_field"), "extra_field").when(F.col("bad_integer"), "bad_integer")
+    reason = reason.otherwise("unclosed_quote")
     return lines.where("bad").select("delivery_id", "line_no", "object_name", reason.alias("reason"), "line")
