@@ -34,10 +34,16 @@ from talentgrid.sources.tables import read_table
 
 
 class DeliveryLoad:
-    """The parsed lines, verdicts and loaded rows of one set of deliveries (all lazy)."""
+    """The parsed lines, verdicts and loaded rows of one set of deliveries.
 
-    def __init__(self, deliveries: DataFrame):
+    All of it is lazy, unless a folder is named: the parsed lines are then
+    written there, and whatever is asked for reads them from it.
+    """
+
+    def __init__(self, deliveries: DataFrame, folder: str | None = None):
         self.lines = parse_lines(deliveries)
+        if folder:
+            self.lines = store_lines(self.lines, folder)
         self.verdicts = delivery_verdicts(self.lines)
         self.loaded = loaded_lines(self.lines, self.verdicts)
 
@@ -174,7 +180,8 @@ def run_csv_hire_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_csv_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return DeliveryLoad(_deliveries(spark, folder)).dimension_rows()
+    stored = f"{run_folder(spark, 'csv_dimension_rows')}/parsed_lines"
+    return DeliveryLoad(_deliveries(spark, folder), stored).dimension_rows()
 
 
 def run_csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,6 +242,32 @@ def delivered_hire_id_overlap(stored_hires: DataFrame, delivered_hires: DataFram
 
 
 def run_delivered_hire_id_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    stored = f"{run_folder(spark, 'delivered_hire_id_overlap')}/parsed_lines"
     return delivered_hire_id_overlap(
-        read_table(spark, folder, "hired_employees"), DeliveryLoad(_deliveries(spark, folder)).hire_rows()
+        read_table(spark, folder, "hired_employees"), DeliveryLoad(_deliveries(spark, folder), stored).hire_rows()
     )
+
+
+def merged_hires(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Stored hires with delivered ones merged in by employee id.
+
+    The last delivered row of an id takes the place of all stored rows with
+    it. Delivered rows without an id are added once each, unless an equal row
+    is stored. Merging the same deliveries again changes nothing.
+    """
+    cols = registry.columns("hired_employees")
+    stored = stored.select(*cols)
+    newest = delivered.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct(*cols), F.struct("arrived_at", "delivery_id", "line_no")).alias("_row")).select("_row.*")
+    nameless = delivered.where(F.col("id").isNull()).select(*cols).distinct()
+    held = stored.where(F.col("id").isNull()).select(*[F.col(c).alias(f"_{c}") for c in cols])
+    added = nameless.join(held, [nameless[c].eqNullSafe(held[f"_{c}"]) for c in cols[1:]], "left_anti")
+    return stored.join(newest.select("id"), "id", "left_anti").select(*cols).unionByName(newest).unionByName(added)
+
+
+def run_upsert_csv_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the merged table and return it."""
+    root = run_folder(spark, "upsert_csv_hires")
+    delivered = DeliveryLoad(_deliveries(spark, folder), f"{root}/parsed_lines").rows("hired_employees")
+    merged = merged_hires(read_table(spark, folder, "hired_employees"), delivered)
+    return write_parquet(spark, merged, f"{root}/hired_employees")

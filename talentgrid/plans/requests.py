@@ -48,14 +48,14 @@ def last_replace(log: DataFrame, table: str) -> tuple[int, int] | None:
     return None if key is None else (key["at"], key["id"])
 
 
-def rows_to_write(log: DataFrame, table: str) -> tuple[DataFrame, bool]:
-    """The rows accepted requests write to a table, and whether the table is replaced first."""
+def rows_to_write(log: DataFrame, table: str) -> tuple[DataFrame, tuple[int, int] | None]:
+    """The rows accepted requests write to a table, and the last replace request (see :func:`last_replace`)."""
     rows = accepted_rows(log, table)
     cut = last_replace(log, table)
     if cut is None:
-        return rows, False
+        return rows, None
     since = _order_key() >= F.struct(F.lit(cut[0]).alias("at"), F.lit(cut[1]).alias("id"))
-    return rows.where(since), True
+    return rows.where(since), cut
 
 
 def table_after_requests(stored: DataFrame, log: DataFrame, table: str) -> DataFrame:
@@ -183,7 +183,7 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return parse_requests(spark, read_table(spark, folder, "insert_requests"))
 
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
+def written_log(spark: SparkSession, folder: str) -> DataFrame:
     """The validated request log, written once to this run's folder and read back.
 
     Validation is the expensive step, and a job reads the log more than once
@@ -213,17 +213,17 @@ def run_insert_request_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_request_hire_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = accepted_rows(_log(spark, folder), "hired_employees")
+    rows = accepted_rows(written_log(spark, folder), "hired_employees")
     return rows.select("request_id", "row_pos", *registry.columns("hired_employees"))
 
 
 def run_hired_employees_after_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return table_after_requests(read_table(spark, folder, "hired_employees"), _log(spark, folder),
+    return table_after_requests(read_table(spark, folder, "hired_employees"), written_log(spark, folder),
                                 "hired_employees")
 
 
 def run_dimensions_after_requests(spark: SparkSession, folder: str) -> DataFrame:
-    log = _log(spark, folder)
+    log = written_log(spark, folder)
     frames = []
     for table in ("departments", "jobs"):
         after = table_after_requests(read_table(spark, folder, table), log, table)

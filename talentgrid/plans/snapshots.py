@@ -31,7 +31,7 @@ from talentgrid.operators.aggregates import latest_by, multiset_difference
 from talentgrid.plans.reports import departments_above_mean
 from talentgrid.session import run_folder
 from talentgrid.sinks.avro import AVRO_FORMAT, read_avro, write_avro
-from talentgrid.sinks.tables import create_table, replace_rows
+from talentgrid.sinks.tables import borrowed_tables, create_table, replace_rows, table_rows
 from talentgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -263,13 +263,13 @@ def _run_database(spark: SparkSession, root: str) -> str:
 
 
 def run_restore_hired_employees(spark: SparkSession, folder: str) -> DataFrame:
-    """Restore hired_employees from its newest snapshot into this run's catalog and return its rows."""
+    """Restore hired_employees from its newest snapshot in one switch, and return its rows."""
     root = run_folder(spark, "restore_hired_employees")
-    db = _run_database(spark, root)
-    return restore_table(
-        spark, "hired_employees", _listing(spark, folder), read_table(spark, folder, "hire_snapshots"),
-        f"{db}.hired_employees", root,
-    )
+    with borrowed_tables(spark, folder, f"{root}/catalog") as database:
+        table = f"{database}.hired_employees"
+        restore_table(spark, "hired_employees", _listing(spark, folder), read_table(spark, folder, "hire_snapshots"),
+                      table, root)
+        return table_rows(spark, table)
 
 
 def run_backup_hired_employees(spark: SparkSession, folder: str) -> DataFrame:

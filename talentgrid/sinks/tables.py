@@ -9,9 +9,15 @@ leaves the old rows in place.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from talentgrid import registry
+from talentgrid.sources.tables import table_path
 
 
 def write_parquet(spark: SparkSession, df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -41,6 +47,30 @@ def create_table(spark: SparkSession, table: str, df: DataFrame, location: str)
     return spark.table(table)
 
 
+@contextlib.contextmanager
+def borrowed_tables(spark: SparkSession, folder: str, location: str) -> Iterator[str]:
+    """A database, dropped again at the end, whose registered tables are a folder's datasets where they lie.
+
+    Nothing is copied, and dropping the database leaves all files in place.
+    Rows of these tables can be read and replaced, but not appended to.
+    """
+    database = f"talentgrid_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    try:
+        for table in registry.table_names():
+            fields = registry.spark_schema(table).toDDL()
+            spark.sql(f"CREATE TABLE {database}.{table} ({fields}) USING parquet LOCATION '{table_path(folder, table)}'")
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def table_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The files a catalog table holds now, readable also after the table is dropped from the catalog."""
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where(F.col("col_name") == "Location").first()
+    return spark.read.schema(spark.table(table).schema).parquet(about["data_type"])
+
+
 def append_rows(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Append rows to a catalog table, matching columns by name."""
     target = spark.table(table)

@@ -42,6 +42,11 @@ def small() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
