@@ -15,11 +15,12 @@ from pyspark.sql import SparkSession
 
 from talentgrid.plans import approximate, csv_ingest, history, quality, registered_sql, reports, requests, snapshots
 from talentgrid.streaming import deliveries as delivery_streams
+from talentgrid.streaming import live_tables
 from talentgrid.streaming import reports as report_streams
 from talentgrid.streaming import requests as request_streams
 
 MODULES = (reports, quality, snapshots, csv_ingest, history, requests, approximate, registered_sql,
-           delivery_streams, request_streams, report_streams)
+           delivery_streams, request_streams, live_tables, report_streams)
 
 
 def _is_job(fn) -> bool:

@@ -12,11 +12,11 @@ from talentgrid import registry
 from talentgrid.functions.snapshot_names import snapshot_table
 from talentgrid.operators.next_mark import next_marks
 from talentgrid.plans.csv_ingest import DeliveryLoad
-from talentgrid.plans.requests import rows_to_write, written_log
+from talentgrid.plans.requests import written_log
 from talentgrid.plans.snapshots import latest_snapshots
 from talentgrid.session import run_folder
 from talentgrid.sinks.tables import borrowed_tables, replace_rows, table_rows
-from talentgrid.sources.requests import accepted_rows
+from talentgrid.sources.requests import accepted_rows, rows_to_write
 from talentgrid.sources.tables import read_table
 
 # Backups from this time on can't be used in the recovery job.

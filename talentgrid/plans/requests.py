@@ -14,50 +14,28 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid import registry
 from talentgrid.session import run_folder
-from talentgrid.sinks.tables import append_rows, create_table, replace_rows
+from talentgrid.sinks.live_tables import live_tables, publish
+from talentgrid.sinks.tables import append_rows, create_table, replace_rows, write_parquet
 from talentgrid.functions.json_rows import ACCEPTED_MESSAGE
 from talentgrid.sources.requests import (
     VERDICT_COLUMNS,
     accepted_rows,
+    arrival_key,
     parse_requests,
     request_log,
     row_problems,
+    rows_to_write,
 )
-from talentgrid.sources.tables import path_exists, read_table
+from talentgrid.sources.tables import read_table
 
 REQUEST_WINDOW = "10 minutes"
 
 
-def _order_key() -> Column:
-    """Arrival order of requests, independent of the session time zone."""
-    return F.struct(F.unix_micros("received_at").alias("at"), F.col("request_id").alias("id"))
-
-
-def last_replace(log: DataFrame, table: str) -> tuple[int, int] | None:
-    """(received_at in microseconds, request_id) of a table's last accepted replace, if any."""
-    accepted = log.where(
-        (F.col("verdict") == "accepted") & (F.col("table_name") == table) & (F.col("mode") == "replace")
-    )
-    row = accepted.agg(F.max(_order_key()).alias("k")).first()
-    key = row["k"] if row else None
-    return None if key is None else (key["at"], key["id"])
-
-
-def rows_to_write(log: DataFrame, table: str) -> tuple[DataFrame, tuple[int, int] | None]:
-    """The rows accepted requests write to a table, and the last replace request (see :func:`last_replace`)."""
-    rows = accepted_rows(log, table)
-    cut = last_replace(log, table)
-    if cut is None:
-        return rows, None
-    since = _order_key() >= F.struct(F.lit(cut[0]).alias("at"), F.lit(cut[1]).alias("id"))
-    return rows.where(since), cut
-
-
 def table_after_requests(stored: DataFrame, log: DataFrame, table: str) -> DataFrame:
     """A table's content after applying every accepted request in arrival order."""
     rows, replaced = rows_to_write(log, table)
@@ -76,9 +54,9 @@ def settle_absent_tables(log: DataFrame, absent: list[str]) -> DataFrame:
     if not absent:
         return log
     valid = log.where(F.col("verdict").isin("accepted", "write_failed") & F.col("table_name").isin(*absent))
-    first = valid.groupBy("table_name").agg(F.min(_order_key()).alias("_first"))
+    first = valid.groupBy("table_name").agg(F.min(arrival_key()).alias("_first"))
     marked = log.join(F.broadcast(first), "table_name", "left")
-    creates = (F.col("mode") == "fail") & (F.col("verdict") == "write_failed") & (_order_key() == F.col("_first"))
+    creates = (F.col("mode") == "fail") & (F.col("verdict") == "write_failed") & (arrival_key() == F.col("_first"))
     return marked.select(
         *[
             F.when(creates, F.lit("accepted")).otherwise(F.col("verdict")).alias("verdict") if c == "verdict"
@@ -89,43 +67,24 @@ def settle_absent_tables(log: DataFrame, absent: list[str]) -> DataFrame:
     )
 
 
-def _not_applied(spark: SparkSession, rows: DataFrame, replaced: bool, log: DataFrame, table: str,
-                 record: str) -> tuple[DataFrame, bool]:
-    """What is left to write to a table when `record` lists the requests it already holds."""
-    if not path_exists(spark, record):
-        return rows, replaced
-    applied = spark.read.parquet(record)
-    if replaced and applied.where(F.col("request_id") == last_replace(log, table)[1]).isEmpty():
-        return rows, True
-    return rows.join(applied, "request_id", "left_anti"), False
-
-
-def apply_log(spark: SparkSession, log: DataFrame, database: str, root: str, record: str | None = None) -> None:
-    """Write the accepted rows of a request log to the catalog tables of ``database``.
+def apply_log(spark: SparkSession, log: DataFrame, database: str, root: str) -> None:
+    """Write the accepted rows of a request log to the catalog tables of ``database``, once.
 
     One write per table: an append when the log holds no accepted replace for
     it, otherwise a staged replace with the rows from the last replace on (the
     old rows stay until the new ones are written). A missing table is created.
-
-    With a ``record`` folder, the requests written to each table are noted there
-    after its write, and later calls leave them out. A growing log can so be
-    applied again and again, also after a stop between two tables.
+    For a log that grows and is applied again and again, see ``sinks.live_tables``.
     """
     for table in registry.table_names():
-        rows, replaced = rows_to_write(log, table)
-        if record:
-            rows, replaced = _not_applied(spark, rows, replaced, log, table, f"{record}/{table}")
-        written = rows.select("request_id").distinct()
+        rows, emptied = rows_to_write(log, table)
         rows = rows.select(*registry.columns(table))
         name = f"{database}.{table}"
-        if replaced:
+        if emptied:
             replace_rows(spark, name, rows, root)
         elif spark.catalog.tableExists(name):
             append_rows(spark, name, rows)
         else:
             create_table(spark, name, rows, f"{root}/{table}/initial")
-        if record:
-            written.write.mode("append").parquet(f"{record}/{table}")
 
 
 def ingest_requests(spark: SparkSession, requests: DataFrame, database: str, root: str) -> DataFrame:
@@ -147,13 +106,6 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, database: str, roo
     return spark.read.parquet(target)
 
 
-def copy_tables(spark: SparkSession, folder: str, database: str, root: str) -> None:
-    """Create a catalog database's registered tables as copies of a folder's tables."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/catalog'")
-    for table in registry.table_names():
-        create_table(spark, f"{database}.{table}", read_table(spark, folder, table), f"{root}/{table}/initial")
-
-
 def request_outcomes_by_window(parsed: DataFrame, width: str = REQUEST_WINDOW) -> DataFrame:
     """Accepted and rejected requests per window of receipt, with the rows accepted ones carry."""
     accepted = F.col("verdict") == "accepted"
@@ -196,16 +148,12 @@ def written_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the folder's requests to a fresh copy of its registered tables in this run's catalog."""
-    import uuid
-
+    """Apply the folder's requests to live tables that start with its stored rows, and return the verdicts."""
     root = run_folder(spark, "ingest_insert_requests")
-    database = f"talentgrid_{uuid.uuid4().hex[:12]}"
-    copy_tables(spark, folder, database, root)
-    try:
-        return ingest_requests(spark, read_table(spark, folder, "insert_requests"), database, root)
-    finally:
-        spark.sql(f"DROP DATABASE {database} CASCADE")
+    log = written_log(spark, folder)
+    with live_tables(spark, folder, root) as database:
+        publish(spark, database, root, log=log.withColumn("batch_id", F.lit(0)))
+    return write_parquet(spark, log.select(*VERDICT_COLUMNS), f"{root}/request_verdicts")
 
 
 def run_insert_request_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid import registry
-from talentgrid.sources.tables import table_path
+from talentgrid.sources.tables import path_exists, table_path
 
 
 def write_parquet(spark: SparkSession, df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -58,6 +58,8 @@ def borrowed_tables(spark: SparkSession, folder: str, location: str) -> Iterator
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
     try:
         for table in registry.table_names():
+            if not path_exists(spark, table_path(folder, table)):
+                continue
             fields = registry.spark_schema(table).toDDL()
             spark.sql(f"CREATE TABLE {database}.{table} ({fields}) USING parquet LOCATION '{table_path(folder, table)}'")
         yield database

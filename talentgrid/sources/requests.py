@@ -147,6 +147,31 @@ def accepted_rows(log: DataFrame, table: str) -> DataFrame:
     return exploded.select("request_id", "received_at", "mode", F.col("row_pos").cast("int"), *cols)
 
 
+def arrival_key() -> Column:
+    """Arrival order of requests, independent of the session time zone."""
+    return F.struct(F.unix_micros("received_at").alias("at"), F.col("request_id").alias("id"))
+
+
+def last_replace(log: DataFrame, table: str) -> tuple[int, int] | None:
+    """(received_at in microseconds, request_id) of a table's last accepted replace, if any."""
+    accepted = log.where(
+        (F.col("verdict") == "accepted") & (F.col("table_name") == table) & (F.col("mode") == "replace")
+    )
+    row = accepted.agg(F.max(arrival_key()).alias("k")).first()
+    key = row["k"] if row else None
+    return None if key is None else (key["at"], key["id"])
+
+
+def rows_to_write(log: DataFrame, table: str) -> tuple[DataFrame, tuple[int, int] | None]:
+    """The rows accepted requests write to a table, and the last replace request (see :func:`last_replace`)."""
+    rows = accepted_rows(log, table)
+    cut = last_replace(log, table)
+    if cut is None:
+        return rows, None
+    since = arrival_key() >= F.struct(F.lit(cut[0]).alias("at"), F.lit(cut[1]).alias("id"))
+    return rows.where(since), cut
+
+
 def row_problems(parsed: DataFrame) -> DataFrame:
     """Every problem of every row of requests with a valid envelope, not only the first.
 

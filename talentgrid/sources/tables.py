@@ -67,7 +67,7 @@ def list_catalog_tables(spark: SparkSession, database: str) -> list[str]:
     return [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -91,6 +91,6 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)

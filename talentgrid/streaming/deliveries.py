@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from talentgrid import registry
 from talentgrid.functions.csv_fields import base_name
+from talentgrid.session import run_folder
 from talentgrid.sources.deliveries import MAX_COLUMNS, parse_lines, typed_rows
 from talentgrid.sources.tables import path_exists, stream_table
 
@@ -104,6 +105,11 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
                                      "lines bigint, batch_id int")
 
 
+def staged_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Every parsed line the stream has staged, with the ``batch_id`` that brought it."""
+    return _partials(spark, out, "lines")
+
+
 def _partials(spark: SparkSession, out: str, name: str) -> DataFrame:
     path = f"{out}/{name}"
     return spark.read.parquet(path) if path_exists(spark, path) else _empty(spark, name)
@@ -133,17 +139,6 @@ def streamed_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
     )
 
 
-def apply_loads(spark: SparkSession, out: str, root: str) -> None:
-    """Append the rows of every delivery loaded so far to the tables under ``root``.
-
-    Each table is written whole from the staged lines and the current
-    verdicts, so running it again gives the same tables.
-    """
-    for table in registry.table_names():
-        rows = streamed_rows(spark, out, table).select(*registry.columns(table))
-        rows.write.mode("overwrite").parquet(f"{root}/{table}")
-
-
 def hourly_lines(spark: SparkSession, out: str) -> DataFrame:
     """Lines and distinct deliveries per hour of arrival and object base name."""
     parts = _partials(spark, out, "hourly_partials")
@@ -155,25 +150,15 @@ def hourly_lines(spark: SparkSession, out: str) -> DataFrame:
 # -- jobs over a folder of stored tables ---------------------------------------------------
 
 
-def _run(spark: SparkSession, folder: str, job: str):
-    from talentgrid.session import run_folder
-
+def load_stream(spark: SparkSession, folder: str, job: str) -> str:
+    """Stream all of a folder's deliveries, and return the run's folder; what is staged lies in its ``out``."""
     root = run_folder(spark, job)
     query = start_delivery_load(delivery_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return root
 
 
-def run_stream_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the deliveries, write the loaded rows per table, and return the verdicts."""
-    root = _run(spark, folder, "stream_csv_deliveries")
-    apply_loads(spark, f"{root}/out", f"{root}/tables")
-    verdicts = streamed_verdicts(spark, f"{root}/out")
-    verdicts.write.parquet(f"{root}/delivery_verdicts")
-    return spark.read.parquet(f"{root}/delivery_verdicts")
-
-
 def run_delivery_lines_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    root = _run(spark, folder, "delivery_lines_by_hour")
+    root = load_stream(spark, folder, "delivery_lines_by_hour")
     return hourly_lines(spark, f"{root}/out")
 

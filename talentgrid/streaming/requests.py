@@ -6,9 +6,9 @@ its batch id: a replayed micro-batch overwrites its own folder, so a request
 is logged, and therefore applied, exactly once. Table contents are a
 function of the log (see ``talentgrid.plans.requests``), which makes late
 requests harmless: the final contents equal those of applying every accepted
-request in (received_at, request_id) order. ``apply_stream`` writes the
-tables from the log, one write per table, whenever the caller chooses (at the
-end of a bounded run, or on a schedule).
+request in (received_at, request_id) order. ``streaming.live_tables`` brings
+the tables up to date from the log whenever the caller chooses (at the end of
+a bounded run, or on a schedule).
 
 The ten-minute outcome counts use Spark's own stateful aggregation: the
 state lives in the checkpoint, each micro-batch emits the windows it changed,
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentgrid import registry
-from talentgrid.plans.requests import REQUEST_WINDOW, apply_log, copy_tables, table_after_requests
+from talentgrid.plans.requests import REQUEST_WINDOW, table_after_requests
 from talentgrid.sources.requests import VERDICT_COLUMNS, parse_requests, request_log
-from talentgrid.sources.tables import read_table, stream_table
+from talentgrid.sources.tables import path_exists, read_table, stream_table
 
 
 def request_stream(spark: SparkSession, folder: str, table: str = "insert_requests",
@@ -45,8 +45,17 @@ def start_request_log(spark: SparkSession, stream: DataFrame, out: str, checkpoi
     return writer.start()
 
 
+def staged_log(spark: SparkSession, out: str) -> DataFrame:
+    """The request log, with the ``batch_id`` that brought each request; empty before any micro-batch."""
+    path = f"{out}/request_log"
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    none = spark.createDataFrame([], "request_id bigint, received_at timestamp, client string, body string")
+    return request_log(parse_requests(spark, none)).withColumn("batch_id", F.lit(0))
+
+
 def logged_requests(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/request_log").drop("batch_id")
+    return staged_log(spark, out).drop("batch_id")
 
 
 def streamed_verdicts(spark: SparkSession, out: str) -> DataFrame:
@@ -92,28 +101,6 @@ def current_outcomes(spark: SparkSession, out: str) -> DataFrame:
 # -- jobs over a folder of stored tables ---------------------------------------------------
 
 
-def apply_stream(spark: SparkSession, out: str, database: str, root: str) -> None:
-    """Write the logged requests to the tables, leaving out those that an earlier call wrote (one write per table)."""
-    apply_log(spark, logged_requests(spark, out), database, root, record=f"{root}/applied_requests")
-
-
-def run_stream_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's requests into a log, then apply it to copies of its tables."""
-    import uuid
-
-    from talentgrid.session import run_folder
-
-    root = run_folder(spark, "stream_insert_requests")
-    query = start_request_log(spark, request_stream(spark, folder), f"{root}/out", f"{root}/checkpoint")
-    query.awaitTermination()
-    database = f"talentgrid_{uuid.uuid4().hex[:12]}"
-    copy_tables(spark, folder, database, root)
-    apply_stream(spark, f"{root}/out", database, root)
-    spark.sql(f"DROP DATABASE {database} CASCADE")
-    streamed_verdicts(spark, f"{root}/out").write.parquet(f"{root}/request_verdicts")
-    return spark.read.parquet(f"{root}/request_verdicts")
-
-
 def run_request_outcomes_by_window(spark: SparkSession, folder: str) -> DataFrame:
     from talentgrid.session import run_folder
 
