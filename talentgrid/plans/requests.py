@@ -118,14 +118,17 @@ def request_outcomes_by_window(parsed: DataFrame, width: str = REQUEST_WINDOW) -
 
 
 def retried_requests(requests: DataFrame) -> DataFrame:
-    """Requests whose body repeats an earlier request's body exactly, with the first such request."""
-    with_body = requests.where(F.col("body").isNotNull())
-    first = with_body.groupBy("body").agg(
+    """Requests whose body repeats an earlier request's body exactly, with the first such request.
+
+    Bodies are told apart by their SHA-256, so only digests are shuffled.
+    """
+    digests = requests.where(F.col("body").isNotNull()).select("request_id", "received_at", F.sha2("body", 256).alias("_body"))
+    first = digests.groupBy("_body").agg(
         F.min_by("request_id", F.struct("received_at", "request_id")).alias("first_request_id"),
         F.count(F.lit(1)).alias("_n"),
     ).where(F.col("_n") >= 2)
-    joined = with_body.select("request_id", "body").join(first.select("body", "first_request_id"), "body")
-    return joined.where(F.col("request_id") != F.col("first_request_id")).select("request_id", "first_request_id")
+    repeats = digests.join(first, "_body").where(F.col("request_id") != F.col("first_request_id"))
+    return repeats.select("request_id", "first_request_id")
 
 
 # -- jobs over a folder of stored tables ---------------------------------------------------

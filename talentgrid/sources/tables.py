@@ -80,17 +80,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+# A backlog is read in micro-batches of at most so many files.
+FILES_PER_BATCH = 1000
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of a table's Parquet files, oldest first.
+    """A stream of a table's Parquet files, oldest first, at most ``files_per_batch`` in a micro-batch.
 
     A table stored as a folder of part files streams that folder; a table
     stored as one file streams the table folder filtered to that file's name.
     """
     path = table_path(folder, table)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)

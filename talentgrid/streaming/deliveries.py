@@ -73,13 +73,23 @@ def start_delivery_load(stream: DataFrame, out: str, checkpoint: str, available_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = stage_batch(parse_lines(batch), out, batch_id)
+        if on_batch is not None:
+            on_batch(batch.sparkSession, out, batch_id, lines)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def start_hourly_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Count delivered lines per hour, object base name and delivery; lines are not parsed for that."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
         hourly = batch.groupBy(
             F.window("arrived_at", "1 hour").start.alias("window_start"),
             base_name(F.col("object_name")).alias("base_name"), "delivery_id",
         ).agg(F.count(F.lit(1)).alias("lines"))
         hourly.write.mode("overwrite").parquet(f"{out}/hourly_partials/batch_id={batch_id}")
-        if on_batch is not None:
-            on_batch(batch.sparkSession, out, batch_id, lines)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -159,6 +169,6 @@ def load_stream(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def run_delivery_lines_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    root = load_stream(spark, folder, "delivery_lines_by_hour")
+    root = run_folder(spark, "delivery_lines_by_hour")
+    start_hourly_counts(delivery_stream(spark, folder), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return hourly_lines(spark, f"{root}/out")
-
