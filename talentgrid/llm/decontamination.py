@@ -2,11 +2,15 @@
 
 Runs of four words of the benchmark items are looked up in every document.
 Where some occur, the passage around them is kept as word hashes. Items and
-passages are then joined on rare runs: of every eight neighbouring runs of an
-item, the four that fewest passages hold. A stock phrase so brings no pairs,
-while a copy of an item is found wherever one rare run survived. Smith-Waterman
-alignment of the words scores each pair, which finds copies with words changed,
-added or left out.
+passages that share a run are then paired, so a copy of an item is found
+wherever one run survived. Smith-Waterman alignment of the words scores each
+pair, which finds copies with words changed, added or left out.
+
+A stock phrase, a run that many items hold, would pair each of them with every
+passage that holds it. There, the passage must also hold one of the item's
+telling words. These are its rarest words, so many that a passage without any
+of them has too few of the item's words to reach the wanted similarity. No copy
+is lost by that.
 
 Only a bitmap of fixed size is sent to all executors; the benchmark may have any
 size. Case doesn't matter. Null and empty texts and items shorter than four
@@ -30,8 +34,7 @@ from talentgrid.llm.words import shingles, slices, words_of
 from talentgrid.sources.tables import read_table
 
 RUN_WORDS = 4
-BLOCK_RUNS = 8
-RARE_RUNS = 4
+STOCK_ITEMS = 8
 SIMILARITY = 0.5
 
 
@@ -105,16 +108,56 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        scores, ends = [], []
-        for item, passage in zip(batch.column("item_words"), batch.column("words")):
-            score, end = alignment(item.values.to_numpy(), passage.values.to_numpy())
-            scores.append(score / (2 * len(item.values)))
-            ends.append(end)
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"),
-                               "similarity": pa.array(scores, pa.float64()),
-                               "end_word": pc.add(batch.column("first_word"), pa.array(ends, pa.int64()))})
+def aligned(pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of at least the given similarity; those with too few words in common for it aren't aligned."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, scores, ends = [], [], []
+            for place, (item, passage) in enumerate(zip(batch.column("item_words"), batch.column("words"))):
+                item, passage = item.values.to_numpy(), passage.values.to_numpy()
+                if np.isin(item, passage).sum() / len(item) < similarity:
+                    continue
+                score, end = alignment(item, passage)
+                kept.append(place)
+                scores.append(score / (2 * len(item)))
+                ends.append(end)
+            part = batch.take(pa.array(kept, pa.int64()))
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "item_id": part.column("item_id"),
+                                   "similarity": pa.array(scores, pa.float64()),
+                                   "end_word": pc.add(part.column("first_word"), pa.array(ends, pa.int64()))})
+
+    scored = pairs.mapInArrow(align, "doc_id long, item_id long, similarity double, end_word long")
+    return scored.where(F.col("similarity") >= similarity)
+
+
+def telling_words(items: DataFrame, similarity: float) -> DataFrame:
+    """`item_id` and `word`: the rarest words of each item, of which every passage similar enough holds one.
+
+    A similarity of s takes at least s times the item's words, so a passage
+    can lack all but that many, less one.
+    """
+    length = F.size("item_words")
+    words = items.select("item_id", (length - F.ceil(similarity * length - 1e-6) + 1).alias("telling"),
+                         F.posexplode("item_words").alias("place", "word"))
+    frequency = words.groupBy("word").agg(F.count("*").alias("held_by"))
+    rarest = Window.partitionBy("item_id").orderBy("held_by", "place")
+    ranked = words.join(frequency, "word").withColumn("rank", F.row_number().over(rarest))
+    return ranked.where("rank <= telling").select("item_id", "word").distinct()
+
+
+def shared_runs(found: DataFrame, items: DataFrame, similarity: float, stock_items: int = STOCK_ITEMS) -> DataFrame:
+    """`doc_id`, `first_word` and `item_id` of passages and items with a common run that can be similar enough."""
+    item_run = items.select("item_id", F.explode("runs").alias("run")).distinct()
+    stock = item_run.groupBy("run").agg(F.count("*").alias("held_by")).where(F.col("held_by") > stock_items).select("run")
+    held = found.select("doc_id", "first_word", "words", F.explode("runs").alias("run"))
+    plain = held.join(item_run.join(stock, "run", "left_anti"), "run")
+
+    stock_run = item_run.join(stock, "run")
+    telling = stock_run.join(telling_words(items.join(stock_run, "item_id", "left_semi"), similarity), "item_id")
+    worded = held.join(stock, "run").select("doc_id", "first_word", "run", F.explode(F.array_distinct("words")).alias("word"))
+    pair = ["doc_id", "first_word", "item_id"]
+    return plain.select(*pair).unionAll(worded.join(telling, ["run", "word"]).select(*pair)).distinct()
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -125,19 +168,12 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, similarity: float
     """
     known = staged(item_runs(items).where("size(runs) > 0"), "benchmark_runs")
     reach = known.agg(F.max(F.size("item_words"))).first()[0] or 0
-    item_run = known.select("item_id", F.posexplode("runs").alias("place", "run"))
-    found = staged(passages(docs, value_bitmap(item_run.select("run")), reach), "benchmark_passages")
-
-    held = found.select("doc_id", "first_word", F.explode("runs").alias("run"))
-    frequency = held.groupBy("run").agg(F.count("*").alias("held_by"))
-    block = Window.partitionBy("item_id", (F.col("place") / BLOCK_RUNS).cast("long")).orderBy("held_by", "place")
-    rare = item_run.join(frequency, "run").withColumn("rank", F.row_number().over(block)).where(F.col("rank") <= RARE_RUNS)
-    pairs = held.join(rare.select("run", "item_id").distinct(), "run").select("doc_id", "first_word", "item_id").distinct()
+    found = staged(passages(docs, value_bitmap(known.select(F.explode("runs"))), reach), "benchmark_passages")
+
+    pairs = shared_runs(found, known, similarity)
     texts = pairs.join(found.select("doc_id", "first_word", "words"), ["doc_id", "first_word"])
-    scored = texts.join(known.select("item_id", "item_words"), "item_id").mapInArrow(
-        _align, "doc_id long, item_id long, similarity double, end_word long")
-    best = scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("similarity", "end_word")).alias("best"))
+    scored = aligned(texts.join(known.select("item_id", "item_words"), "item_id"), similarity)
+    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", "end_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", "best.end_word")
 
 

@@ -136,6 +136,23 @@ def test_benchmark_items_are_found_after_edits(spark):
     assert decontamination.clean_documents(docs, benchmark).count() == 12
 
 
+def test_edited_items_are_found_beside_whole_copies(spark):
+    pick = random.Random(6)
+    item = [f"w{i}" for i in range(11)]
+    rows = [(0, item), (1, [*item[:5], "other", *item[6:]])]
+    items = [(0, item)]
+    for i in range(1, 21):  # these share a stock phrase, and their edited copies keep no other run of four words
+        item = [*"which of the following".split(), *(f"i{i}w{k}" for k in range(8))]
+        items.append((i, item))
+        rows += [(10 * i, item), (10 * i + 1, [*item[:4], "other", *item[5:8], "other", *item[9:]])]
+    docs = [(i, " ".join([*made_up_words(pick, 50), *words, *made_up_words(pick, 50)])) for i, words in rows]
+    found = decontamination.contaminated_documents(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == pytest.approx(
+        {(0, 0): 1, (1, 0): 19 / 22} | {(10 * i + k, i): 1 - k / 4 for i in range(1, 21) for k in (0, 1)})
+
+
 def test_shards_hold_equal_parts_of_the_table(docs):
     owners = Counter(sharding.fill_table([f"n{i}" for i in range(10)], 1009))
     assert set(owners.values()) <= {100, 101}
