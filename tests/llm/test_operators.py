@@ -98,6 +98,13 @@ def test_near_duplicates_join_classes(docs, rows):
     assert near_duplicates.distinct_documents(docs).count() == len(set(want.values()))
 
 
+def test_near_copies_are_found_among_texts_with_a_long_common_passage(spark):
+    common = [f"c{k}" for k in range(300)]
+    rows = [(i, " ".join([*common, *(f"p{i % 100}w{k}" for k in range(25)), *(f"t{i}w{k}" for k in range(25))])) for i in range(200)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i % 100 for i in range(200)}
+
+
 def test_linked_classes_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (5, 5), (100, 101)], "a long, b long")
     assert {r.member: r.class_id for r in linked_classes(links).collect()} == {i: 1 for i in range(1, 41)} | {100: 100, 101: 100}
