@@ -4,12 +4,14 @@ A document's size is its number of words. Every source gets a share of all
 words by its weight, at most `max_repeats` times its own words; what a source
 cannot take is shared out again among the others by weight.
 
-Documents are dealt to shards by a hash of their id. In each shard, the words
-to take are cut into equal blocks, and the blocks are given to sources by the
-highest quotients of Sainte-Laguë (weight / 1, / 3, / 5 ...), so every source
-gets a whole number of blocks. A source's words in a shard lie on a ring in a
-seeded order; its blocks are taken from a seeded starting point onwards, going
-round again where it must give more than it has.
+The words to take are cut into equal blocks, and the blocks are given to sources
+by the highest quotients of Sainte-Laguë (weight / 1, / 3, / 5 ...), so every
+source gets a whole number of blocks. Documents are dealt to shards by a hash of
+their id. A source's words are handed to its shards by running totals, so what
+rounding takes from one shard goes to the next, and a source meets its target
+however many shards there are. Its words in a shard lie on a ring in a seeded
+order; they are taken from a seeded starting point onwards, going round again
+where it must give more than it has.
 
 Everything runs on column functions. No step needs all documents of a source
 in one task: running totals are kept per source and shard.
@@ -111,18 +113,21 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_rep
     placed = sized.withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
 
     targets = source_targets(sized, weights, max_repeats)
-    cells = placed.groupBy("shard", "source").agg(F.sum("size").alias("held"))
-    cells = cells.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    cells = cells.withColumn("share", F.when(F.col("held") > 0, F.col("target") * F.col("held") / F.col("source_size")))
-    quotas = block_quotas(cells, block_words).select(F.col("shard").alias("in_shard"), F.col("source").alias("of"), "quota")
+    blocks = block_quotas(targets.select(F.lit(0).alias("shard"), "source", F.col("target").alias("share")), block_words)
+    granted = F.least(F.coalesce("quota", F.lit(0)) * block_words, max_repeats * F.col("source_size"))
+    targets = targets.join(blocks.select(F.col("source").alias("of"), "quota"), F.col("source").eqNullSafe(F.col("of")), "left")
+    targets = targets.select(F.col("source").alias("of"), "source_size", "target", granted.alias("granted"))
     same_cell = (F.col("shard") == F.col("in_shard")) & F.col("source").eqNullSafe(F.col("of"))
-    held, wanted = F.col("held"), F.least(F.coalesce("quota", F.lit(0)) * block_words, max_repeats * F.col("held"))
-    first_block = F.pmod(F.xxhash64("shard", "source", F.lit(seed)), F.ceil(held / block_words))
+    held, wanted = F.col("held"), F.col("wanted")
+    up_to = "cast(granted as decimal(18, 0)) * cast({} as decimal(18, 0)) div greatest(source_size, 1)"
     cells = (
-        cells.join(quotas, same_cell, "left")
+        placed.groupBy("shard", "source").agg(F.sum("size").alias("held"))
+        .withColumn("running", F.sum("held").over(Window.partitionBy("source").orderBy("shard")))
+        .join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+        .withColumn("wanted", F.expr(up_to.format("running")) - F.expr(up_to.format("running - held")))
         .withColumn("rounds", F.when(held > 0, F.floor(wanted / held)).otherwise(0))
         .withColumn("rest", wanted - F.col("rounds") * held)
-        .withColumn("from", F.when(held > 0, first_block * block_words).otherwise(0))
+        .withColumn("from", F.when(held > 0, F.pmod(F.xxhash64("shard", "source", F.lit(seed)), held)).otherwise(0))
         .select(F.col("shard").alias("in_shard"), F.col("source").alias("of"), "source_size", "target", "held", "rounds",
                 "rest", "from")
     )

@@ -78,6 +78,14 @@ def test_mix_meets_its_targets(docs, rows):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_small_sources_meet_their_targets_over_many_shards(spark):
+    rows = [(i, "a b c d e f g h i j", f"s{i % 50}") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_documents(docs, shard_words=1000).groupBy(F.pmod("doc_id", F.lit(50)).alias("source")).agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(found) == 50 and all(abs(r.taken - r.target) <= 64 for r in found)
+
+
 def test_block_quotas_follow_the_highest_quotients(spark):
     pick = random.Random(2)
     shares = [(shard, f"s{i}", float(pick.randint(1, 4000))) for shard in range(6) for i in range(7)]
