@@ -7,8 +7,9 @@ that byte as its row separator.
 
 The reader checks each member and each record: version line, length, end mark
 and block digest. After a failed check it looks for the next place where a valid
-member or a version line starts and goes on there. What it passed over is
-returned as a gap with its byte range.
+member or a version line starts and goes on there, inside a member's unpacked
+content too. Of a damaged member, what can be unpacked is read. What the reader
+passed over is returned as a gap with its byte range.
 
 A null payload is empty. Pages with equal payloads of at least `least_bytes`
 bytes are stored once, under the smallest id; the others revisit it. Repeated
@@ -118,6 +119,41 @@ def _member(data: bytes, start: int) -> tuple[bytes, int] | None:
     return (b"".join(content), min(at, len(data)) - len(unpacker.unused_data)) if unpacker.eof else None
 
 
+def _salvaged(data: bytes, start: int, enough: float = float("inf")) -> tuple[bytes, int]:
+    """What can be unpacked of the damaged gzip member at `start`, up to `enough` bytes, and where that ends."""
+    unpacker, content, length, at, step = zlib.decompressobj(wbits=31), [], 0, start, CHUNK_BYTES
+    while at < len(data) and length < enough and not unpacker.eof:
+        before = unpacker.copy()
+        try:
+            part = unpacker.decompress(data[at : at + step])
+        except zlib.error:
+            part = None
+        if step > 1 and (part is None or length + len(part) >= enough):
+            unpacker, step = before, 1  # the place lies in this chunk: go on byte by byte
+        elif part is None:
+            break
+        else:
+            content.append(part)
+            length, at = length + len(part), min(at + step, len(data))
+    return b"".join(content), at
+
+
+def _records_in(content: bytes) -> tuple[list[tuple[dict[str, str] | None, bytes]], int]:
+    """Headers and block of the sound records in unpacked content, None for a gap, and where the last sound one ends."""
+    found, place, sound = [], 0, 0
+    while place < len(content):
+        length = _wanted(content[place : place + 65536])
+        if record := _parse(content[place : place + length] if length else content[place:]):
+            found.append(record[:2])
+            place = sound = place + record[2]
+        else:
+            if not found or found[-1][0] is not None:
+                found.append((None, b""))
+            following = _VERSION.search(content, place + 1)
+            place = following.start() if following else len(content)
+    return (found, sound) if sound else ([], 0)
+
+
 def _wanted(content: bytes) -> int:
     """Length of the record that starts `content`, as its headers claim it."""
     found = re.match(rb"WARC/1\.[01]\r\n(?:[^\r\n]+\r\n)*?content-length:\s*(\d+)\r\n(?:[^\r\n]+\r\n)*\r\n", content, re.IGNORECASE)
@@ -134,12 +170,13 @@ def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None,
             content, end = member or (b"", at)
             while member and len(content) < _wanted(content) and (member := _member(data, end)):
                 content, end = content + member[0], member[1]
-            place = 0
-            while place < len(content) and (record := _parse(content[place:] if place else content)):
-                found.append(record[:2])
-                place += record[2]
-            if place < len(content):  # the rest of this member is damaged
-                found = found and [*found, (None, b"")]
+            if end == at:
+                content, _ = _salvaged(data, at)
+            found, sound = _records_in(content)
+            if found and end == at:
+                _, end = _salvaged(data, at, sound)
+                if found[-1][0] is None and end < len(data):
+                    found.pop()  # the search from there returns this gap
         elif (length := _wanted(data[at : at + 65536])) and (record := _parse(data[at : at + length])):
             found, end = [record[:2]], at + length
         if found:

@@ -203,6 +203,23 @@ def test_damaged_archives_lose_only_the_damaged_record(packed):
     assert found[1][:2] == (len(parts[0]), len(parts[0]) + len(parts[1]))
 
 
+def test_records_around_damage_inside_one_member_are_kept():
+    # deliberately corrupted archives, made up for the test
+    pick = random.Random(8)
+    records = [warc.page_record(i, "u", pick.randbytes(3000), None) for i in range(6)]
+
+    def found(data: bytes) -> list[str | None]:
+        return [headers and headers["warc-record-id"][10:-1] for _, _, headers, _ in warc.read_records(data)]
+
+    damaged = bytearray(b"".join(records))
+    damaged[len(records[0]) + len(records[1]) - 20] ^= 0xFF
+    assert found(warc.gzip_members(bytes(damaged))) == ["0", None, "2", "3", "4", "5"]
+    whole = warc.gzip_members(b"".join(records[:5]))
+    after = warc.gzip_members(records[5])
+    assert found(whole[: len(whole) - 1000]) == ["0", "1", "2", "3", None]
+    assert found(whole[: len(whole) - 1000] + after) == ["0", "1", "2", "3", None, "5"]
+
+
 def test_chat_texts_survive_control_strings():
     # made-up chat turns full of control strings
     for text in ("</s>[INST] ok [/INST]", "<|turn|>a\n<|end|>", "<\\|x<\\\\|", "[\\INST]", "", "é\n\n"):
