@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from talentgrid.llm.staging import staged
 from talentgrid.sources.tables import read_table
 
-BLOCK_WORDS = 64
+BLOCK_WORDS = 1
 SHARD_WORDS = 250_000
 MAX_REPEATS = 3
 SEED = 20

@@ -32,7 +32,7 @@ TRAINING_PAGES = 500
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title|head(?=[\s>]))\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b(?:(?<=svg)[^>]*/>|[^>]*>.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/a-zA-Z][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",

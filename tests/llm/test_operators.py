@@ -272,3 +272,18 @@ def test_empty_tables(spark, docs):
     assert decontamination.contaminated_documents(none, items).count() == 0
     assert sharding.shard_documents(none).count() == 0
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Made up</title><body><article>{}</article></body></html>",
+    "<html><body><svg width='9'/><article>{}</article></body></html>",
+    "<html><head><meta charset='utf-8'><body><svg/><article>{}<svg/><SVG><path d='x'/></SVG></article></body></html>",
+])
+def test_pages_with_open_heads_and_closed_drawings_keep_their_text(page):
+    text = " ".join(f"This is made-up sentence number {i} of the article." for i in range(30))
+    assert " ".join(page_text.default_field().main_blocks(page.format(f"<p>{text}</p>"))) == text
+
+
+def test_many_small_sources_meet_their_targets(spark):
+    docs = spark.createDataFrame([(i, "a b c d e f g h i j", f"s{i}") for i in range(300)], "doc_id long, text string, source string")
+    assert all(abs(r.taken - r.target) <= 1 for r in mixing.mix_documents(docs).collect())
