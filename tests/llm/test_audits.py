@@ -137,7 +137,7 @@ def test_source_divergence_equals_plain_sums(docs, rows, min_docs, most_terms):
 def test_source_divergence_over_small_blocks_and_no_rows(spark, docs):
     assert source_divergence.source_divergence(docs.limit(0)).count() == 0
     groups = spark.createDataFrame([("en", "a", 30, 4), ("en", "b", 8, 4)], "lang string, source string, total long, kept long")
-    terms = spark.createDataFrame([("en", "a", t, 4, 10 * i) for i, t in enumerate("wxyz", 1)] + [("en", "b", "w", 4, 7)],
-                                  "lang string, source string, term string, kept long, p long")
+    terms = spark.createDataFrame([("en", "a", i, 4, 10 * i) for i in range(1, 5)] + [("en", "b", 1, 4, 7)],
+                                  "lang string, source string, term_id long, kept long, p long")
     whole, split = (sorted(map(tuple, source_divergence.pair_divergences(groups, terms, size).collect())) for size in (8192, 1))
     assert whole == split and len(whole) == 2
