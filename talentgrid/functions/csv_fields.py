@@ -26,6 +26,9 @@ FILE_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\r\n]*+|\z)|[^,\r\n]*+)'
 FILE_RECORD = rf"(?:\r\n|\r|\n)({FILE_FIELD}(?:,{FILE_FIELD})*+)"
 CLOSED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 UNCLOSED_PATTERN = r'^"(?:[^"]++|"")*+\z'
+# A physical line of such a file that ends inside a quoted field, if it starts outside of one.
+LINE_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r]*+|[^",\r][^,\r]*+|)'
+OPEN_LINE = rf'^(?:{LINE_FIELD}[,\r])*+"(?:[^"]++|"")*+\z'
 INTEGER_PATTERN = r"^([+-]?\d+)(?:\.0*)?\z"
 
 
@@ -57,6 +60,12 @@ def file_records(content: Column) -> Column:
     return F.filter(records, lambda record: record != "")
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a physical line of a whole file ends inside a quoted field, given how it starts."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), text.rlike(OPEN_LINE)).otherwise(F.lit(starts_inside))
+
+
 def record_fields(record: Column) -> Column:
     """array<string> of the raw fields (quotes still on) of one record of a whole file."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FILE_FIELD})"), 1)

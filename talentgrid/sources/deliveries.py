@@ -76,13 +76,20 @@ def parse_files(files: DataFrame) -> DataFrame:
     gives one blank row, so that it still gets a verdict.
     """
     table = routed_table(F.col("object_name"))
-    records = files.select(
-        F.col("file_id").alias("delivery_id"), "object_name", table.alias("table_name"),
+    return parse_records(files.select(
+        F.col("file_id").alias("delivery_id"), "object_name",
         F.posexplode_outer(F.when(table.isNotNull(), file_records(F.col("content")))).alias("_pos", "line"),
-    )
+    ).withColumn("line_no", (F.col("_pos") + 1).cast("bigint")))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Records of whole CSV files (``delivery_id``, ``object_name``, ``line_no``, ``line``), shaped like :func:`parse_lines`.
+
+    A null ``line`` is blank: it stands for its file and isn't a record.
+    """
+    own = [c for c in ("delivery_id", "object_name", "arrived_at", "line_no", "line") if c in records.columns]
     fields = records.select(
-        "delivery_id", "object_name", "table_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line",
-        F.col("line").isNull().alias("blank"),
+        *own, routed_table(F.col("object_name")).alias("table_name"), F.col("line").isNull().alias("blank"),
         F.explode(F.array(F.when(F.col("line").isNotNull(), record_fields(F.col("line"))))).alias("_fields"),
     )
     values = [record_field_value(F.col("_fields"), i).alias(f"f{i + 1}") for i in range(MAX_COLUMNS)]
