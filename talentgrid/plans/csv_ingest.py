@@ -19,6 +19,7 @@ from talentgrid import registry
 from talentgrid.functions.hire_time import is_unreadable
 from talentgrid.plans.reports import hires_by_quarter
 from talentgrid.session import run_folder
+from talentgrid.sinks.live_tables import LiveTables
 from talentgrid.sinks.tables import write_mode, write_parquet
 from talentgrid.sources.deliveries import (
     MAX_COLUMNS,
@@ -86,20 +87,25 @@ def store_lines(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.schema(stored.schema).parquet(path)
 
 
-def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str,
-                      database: str | None = None) -> DataFrame:
+def ingest_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, database: str | None = None,
+                      live: LiveTables | None = None, load: str | None = None) -> DataFrame:
     """Load deliveries into the registered tables and return the verdict table (see :func:`load_lines`)."""
-    return load_lines(spark, parse_lines(deliveries), root, database)
+    return load_lines(spark, parse_lines(deliveries), root, database, live, load)
 
 
-def load_lines(spark: SparkSession, parsed: DataFrame, root: str, database: str | None = None) -> DataFrame:
+def load_lines(spark: SparkSession, parsed: DataFrame, root: str, database: str | None = None,
+               live: LiveTables | None = None, load: str | None = None) -> DataFrame:
     """Load parsed lines into the registered tables and return the verdict table.
 
     Loaded rows are appended to the catalog tables of ``database`` when one is
-    named (a missing table is created), else to Parquet folders
-    ``root/<table>``; verdicts go to ``root/delivery_verdicts`` and rejecting
-    lines to ``root/csv_quarantine``.
+    named (a missing table is created), else written to Parquet folders
+    ``root/<table>``. Live tables take those folders in, all at once, as the
+    load named ``load`` (else ``root``): a load that is repeated under its
+    name, in whatever folder, adds nothing. Verdicts go to
+    ``root/delivery_verdicts`` and rejecting lines to ``root/csv_quarantine``.
     """
+    if database and live:
+        raise ValueError("name either a database or live tables")
     lines = store_lines(parsed, f"{root}/parsed_lines")
     verdicts = write_parquet(spark, delivery_verdicts(lines), f"{root}/delivery_verdicts")
     loaded = loaded_lines(lines, verdicts)
@@ -110,15 +116,19 @@ def load_lines(spark: SparkSession, parsed: DataFrame, root: str, database: str
         else:
             rows.write.mode("append").parquet(f"{root}/{table}")
     bad_lines(lines).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
+    if live:
+        live.attach(load or root, {t: f"{root}/{t}" for t in registry.table_names()})
     return verdicts
 
 
-def salvage_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+def salvage_files(spark: SparkSession, files: DataFrame, root: str,
+                  live: LiveTables | None = None, load: str | None = None) -> DataFrame:
     """Rescue the sound records of rejected CSV files and return them.
 
-    Rescued rows are appended to Parquet folders ``root/<table>``; the bad
-    records go to ``root/csv_quarantine`` with file, position and reason.
-    Together they are all records of the rejected files.
+    Rescued rows are written to Parquet folders ``root/<table>``, which live
+    tables take in as in :func:`load_lines`; the bad records go to
+    ``root/csv_quarantine`` with file, position and reason. Together they are
+    all records of the rejected files.
     """
     lines = store_lines(parse_files(files), f"{root}/parsed_lines")
     rejected = lines.where("bad").select("delivery_id").distinct()
@@ -129,6 +139,8 @@ def salvage_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame
         rows.select(*registry.columns(table)).write.mode("append").parquet(f"{root}/{table}")
         frames.append(as_one_shape(rows, table, "delivery_id", "line_no"))
     bad_lines(lines).write.mode("errorifexists").parquet(f"{root}/csv_quarantine")
+    if live:
+        live.attach(load or root, {t: f"{root}/{t}" for t in registry.table_names()})
     rescued = reduce(DataFrame.unionByName, frames)
     return rescued.withColumnsRenamed({"delivery_id": "file_id", "line_no": "record_no"})
 
@@ -172,7 +184,9 @@ def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_deliveries(spark, _deliveries(spark, folder), run_folder(spark, "ingest_csv_deliveries"))
+    """Load the folder's deliveries into live tables that start with its stored rows, and return the verdicts."""
+    root = run_folder(spark, "ingest_csv_deliveries")
+    return ingest_deliveries(spark, _deliveries(spark, folder), root, live=LiveTables(spark, f"{root}/live").start(folder))
 
 
 def run_csv_hire_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,11 +211,9 @@ def run_redelivered_objects(spark: SparkSession, folder: str) -> DataFrame:
 def run_hires_by_quarter_after_csv_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Load the deliveries, quarantine unreadable hire times, then report over stored plus loaded rows."""
     root = run_folder(spark, "hires_by_quarter_after_csv_loads")
-    ingest_deliveries(spark, _deliveries(spark, folder), root)
-    tables = {}
-    for table in registry.table_names():
-        stored = read_table(spark, folder, table)
-        tables[table] = stored.unionByName(spark.read.schema(registry.spark_schema(table)).parquet(f"{root}/{table}"))
+    live = LiveTables(spark, f"{root}/live").start(folder)
+    ingest_deliveries(spark, _deliveries(spark, folder), root, live=live)
+    tables = live.tables()
     hires = tables["hired_employees"]
     hires.where(is_unreadable(F.col("datetime"))).write.parquet(f"{root}/hire_time_quarantine")
     return hires_by_quarter(hires, tables["departments"], tables["jobs"], strict=False)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from talentgrid import registry
 from talentgrid.session import run_folder
-from talentgrid.sinks.live_tables import live_tables, publish
+from talentgrid.sinks.live_tables import LiveTables
 from talentgrid.sinks.tables import append_rows, create_table, replace_rows, write_parquet
 from talentgrid.functions.json_rows import ACCEPTED_MESSAGE
 from talentgrid.sources.requests import (
@@ -154,8 +154,7 @@ def run_ingest_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the folder's requests to live tables that start with its stored rows, and return the verdicts."""
     root = run_folder(spark, "ingest_insert_requests")
     log = written_log(spark, folder)
-    with live_tables(spark, folder, root) as database:
-        publish(spark, database, root, log=log.withColumn("batch_id", F.lit(0)))
+    LiveTables(spark, f"{root}/live").start(folder).publish(log=log.withColumn("batch_id", F.lit(0)))
     return write_parquet(spark, log.select(*VERDICT_COLUMNS), f"{root}/request_verdicts")
 
 

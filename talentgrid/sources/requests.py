@@ -152,24 +152,24 @@ def arrival_key() -> Column:
     return F.struct(F.unix_micros("received_at").alias("at"), F.col("request_id").alias("id"))
 
 
-def last_replace(log: DataFrame, table: str) -> tuple[int, int] | None:
-    """(received_at in microseconds, request_id) of a table's last accepted replace, if any."""
-    accepted = log.where(
-        (F.col("verdict") == "accepted") & (F.col("table_name") == table) & (F.col("mode") == "replace")
-    )
-    row = accepted.agg(F.max(arrival_key()).alias("k")).first()
-    key = row["k"] if row else None
-    return None if key is None else (key["at"], key["id"])
+def last_replaces(log: DataFrame) -> dict[str, tuple[int, int]]:
+    """Each table's last accepted replace, as (received_at in microseconds, request_id)."""
+    replaces = log.where((F.col("verdict") == "accepted") & (F.col("mode") == "replace"))
+    found = replaces.groupBy("table_name").agg(F.max(arrival_key()).alias("k")).collect()  # one row per table
+    return {r["table_name"]: (r["k"]["at"], r["k"]["id"]) for r in found}
 
 
-def rows_to_write(log: DataFrame, table: str) -> tuple[DataFrame, tuple[int, int] | None]:
-    """The rows accepted requests write to a table, and the last replace request (see :func:`last_replace`)."""
-    rows = accepted_rows(log, table)
-    cut = last_replace(log, table)
+def since(rows: DataFrame, cut: tuple[int, int] | None) -> DataFrame:
+    """The rows that requests from a replace on write; all if there was no replace."""
     if cut is None:
-        return rows, None
-    since = arrival_key() >= F.struct(F.lit(cut[0]).alias("at"), F.lit(cut[1]).alias("id"))
-    return rows.where(since), cut
+        return rows
+    return rows.where(arrival_key() >= F.struct(F.lit(cut[0]).alias("at"), F.lit(cut[1]).alias("id")))
+
+
+def rows_to_write(log: DataFrame, table: str) -> tuple[DataFrame, tuple[int, int] | None]:
+    """The rows accepted requests write to a table, and the last replace request (see :func:`last_replaces`)."""
+    cut = last_replaces(log.where(F.col("table_name") == table)).get(table)
+    return since(accepted_rows(log, table), cut), cut
 
 
 def row_problems(parsed: DataFrame) -> DataFrame:

@@ -49,17 +49,16 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return reader.jdbc(url, table)
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+
+
 def list_tables(spark: SparkSession, folder: str) -> list[str]:
     """Names of the Parquet tables stored in a folder (``<name>.parquet`` entries)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
-    for status in fs.listStatus(path):
-        entry = status.getPath().getName()
-        if entry.endswith(".parquet"):
-            names.append(entry[: -len(".parquet")])
-    return sorted(names)
+    return [n.removesuffix(".parquet") for n in entry_names(spark, folder) if n.endswith(".parquet")]
 
 
 def list_catalog_tables(spark: SparkSession, database: str) -> list[str]:

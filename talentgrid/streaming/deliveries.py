@@ -1,7 +1,8 @@
 """CSV deliveries as a stream.
 
 Each micro-batch parses its lines and writes, into folders named after its
-batch id, (a) the parsed lines and (b) per-delivery partial counts. A replayed
+batch id, (a) the parsed lines, by month of arrival, and (b) per-delivery
+partial counts with the months in which the delivery has lines. A replayed
 micro-batch overwrites exactly its own folders, so nothing is written twice,
 and the stream's checkpoint lets a stopped query resume where it left off.
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from talentgrid import registry
 from talentgrid.functions.csv_fields import base_name
 from talentgrid.session import run_folder
+from talentgrid.sinks.live_tables import month
 from talentgrid.sources.deliveries import MAX_COLUMNS, parse_lines, typed_rows
 from talentgrid.sources.tables import path_exists, stream_table
 
@@ -55,13 +57,15 @@ def stage_batch(lines: DataFrame, out: str, batch_id: int) -> DataFrame:
     the written lines are returned.
     """
     path = f"{out}/lines/batch_id={batch_id}"
-    lines.select(*STAGED_COLUMNS).write.mode("overwrite").parquet(path)
-    lines = lines.sparkSession.read.parquet(path)
+    staged = lines.select(*STAGED_COLUMNS, month(F.col("arrived_at")).alias("arrived_in"))
+    staged.write.mode("overwrite").partitionBy("arrived_in").parquet(path)
+    lines = lines.sparkSession.read.schema(staged.schema).parquet(path)
     partial = lines.groupBy("delivery_id").agg(
         F.any_value("object_name").alias("object_name"),
         F.any_value("table_name").alias("table_name"),
         F.count_if(~F.col("blank")).alias("nonblank"),
         F.count_if("bad").alias("bad"),
+        F.collect_set("arrived_in").alias("months"),
     )
     partial.write.mode("overwrite").parquet(f"{out}/delivery_partials/batch_id={batch_id}")
     return lines
@@ -103,14 +107,12 @@ _EMPTY_LINES = (
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
     """The shape of a stream output before any micro-batch has written it."""
-    lines = parse_lines(spark.createDataFrame([], _EMPTY_LINES)).select(*STAGED_COLUMNS).withColumn(
-        "batch_id", F.lit(0)
-    )
     if name == "lines":
-        return lines
+        return parse_lines(spark.createDataFrame([], _EMPTY_LINES)).select(
+            *STAGED_COLUMNS, F.lit("").alias("arrived_in"), F.lit(0).alias("batch_id"))
     if name == "delivery_partials":
         return spark.createDataFrame([], "delivery_id bigint, object_name string, table_name string, "
-                                         "nonblank bigint, bad bigint, batch_id int")
+                                         "nonblank bigint, bad bigint, months array<string>, batch_id int")
     return spark.createDataFrame([], "window_start timestamp, base_name string, delivery_id bigint, "
                                      "lines bigint, batch_id int")
 
@@ -121,8 +123,14 @@ def staged_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _partials(spark: SparkSession, out: str, name: str) -> DataFrame:
-    path = f"{out}/{name}"
-    return spark.read.parquet(path) if path_exists(spark, path) else _empty(spark, name)
+    path, empty = f"{out}/{name}", _empty(spark, name)
+    return spark.read.schema(empty.schema).parquet(path) if path_exists(spark, path) else empty
+
+
+def delivery_months(spark: SparkSession, out: str) -> DataFrame:
+    """The months in which each delivery has lines, per table and micro-batch."""
+    partials = _partials(spark, out, "delivery_partials")
+    return partials.select("delivery_id", "table_name", F.explode("months").alias("arrived_in"), "batch_id")
 
 
 def streamed_verdicts(spark: SparkSession, out: str) -> DataFrame:

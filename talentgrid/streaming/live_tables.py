@@ -6,13 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentgrid import registry
 from talentgrid.session import run_folder
-from talentgrid.sinks.live_tables import live_tables, publish
+from talentgrid.sinks.live_tables import LiveTables
 from talentgrid.sinks.tables import write_parquet
 from talentgrid.sources.deliveries import as_one_shape
 from talentgrid.sources.requests import VERDICT_COLUMNS
 from talentgrid.streaming.deliveries import (
+    delivery_months,
     delivery_stream,
     load_stream,
     staged_lines,
@@ -22,15 +22,15 @@ from talentgrid.streaming.deliveries import (
 from talentgrid.streaming.requests import request_stream, staged_log, start_request_log
 
 
-def publish_arrivals(spark: SparkSession, out: str, database: str, root: str) -> None:
+def publish_arrivals(spark: SparkSession, out: str, tables: LiveTables) -> None:
     """Apply everything both streams have staged under ``out`` to the live tables (see ``sinks.live_tables``)."""
-    publish(spark, database, root, staged_lines(spark, out), streamed_verdicts(spark, out), staged_log(spark, out))
+    tables.publish(staged_lines(spark, out), streamed_verdicts(spark, out), staged_log(spark, out),
+                   delivery_months(spark, out))
 
 
-def live_rows(spark: SparkSession, database: str) -> DataFrame:
-    """The rows of all live tables in one shape."""
-    return reduce(DataFrame.unionByName,
-                  [as_one_shape(spark.table(f"{database}.{t}"), t) for t in registry.table_names()])
+def live_rows(tables: LiveTables) -> DataFrame:
+    """The rows of all live tables in one shape, as of one version."""
+    return reduce(DataFrame.unionByName, [as_one_shape(rows, t) for t, rows in tables.tables().items()])
 
 
 # -- jobs over a folder of stored tables ---------------------------------------------------
@@ -44,16 +44,15 @@ def run_live_tables_from_streams(spark: SparkSession, folder: str) -> DataFrame:
     requests = start_request_log(spark, request_stream(spark, folder), out, f"{root}/requests_checkpoint")
     loads.awaitTermination()
     requests.awaitTermination()
-    with live_tables(spark, folder, root) as database:
-        publish_arrivals(spark, out, database, root)
-        return write_parquet(spark, live_rows(spark, database), f"{root}/live_rows")
+    tables = LiveTables(spark, f"{root}/live").start(folder)
+    publish_arrivals(spark, out, tables)
+    return live_rows(tables)
 
 
 def run_stream_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the deliveries into the live tables and return the verdicts."""
     root = load_stream(spark, folder, "stream_csv_deliveries")
-    with live_tables(spark, folder, root) as database:
-        publish_arrivals(spark, f"{root}/out", database, root)
+    publish_arrivals(spark, f"{root}/out", LiveTables(spark, f"{root}/live").start(folder))
     return write_parquet(spark, streamed_verdicts(spark, f"{root}/out"), f"{root}/delivery_verdicts")
 
 
@@ -62,6 +61,5 @@ def run_stream_insert_requests(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_insert_requests")
     out = f"{root}/out"
     start_request_log(spark, request_stream(spark, folder), out, f"{root}/checkpoint").awaitTermination()
-    with live_tables(spark, folder, root) as database:
-        publish_arrivals(spark, out, database, root)
+    publish_arrivals(spark, out, LiveTables(spark, f"{root}/live").start(folder))
     return write_parquet(spark, staged_log(spark, out).select(*VERDICT_COLUMNS), f"{root}/request_verdicts")

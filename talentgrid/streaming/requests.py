@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from talentgrid import registry
 from talentgrid.plans.requests import REQUEST_WINDOW, table_after_requests
+from talentgrid.sinks.live_tables import month
 from talentgrid.sources.requests import VERDICT_COLUMNS, parse_requests, request_log
 from talentgrid.sources.tables import path_exists, read_table, stream_table
 
@@ -34,11 +35,11 @@ def request_stream(spark: SparkSession, folder: str, table: str = "insert_reques
 
 def start_request_log(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
                       available_now: bool = True):
-    """Validate streamed requests and log them, one folder per micro-batch."""
+    """Validate streamed requests and log them, one folder per micro-batch, by month of receipt."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log = request_log(parse_requests(batch.sparkSession, batch))
-        log.write.mode("overwrite").parquet(f"{out}/request_log/batch_id={batch_id}")
+        log = request_log(parse_requests(batch.sparkSession, batch)).withColumn("arrived_in", month(F.col("received_at")))
+        log.write.mode("overwrite").partitionBy("arrived_in").parquet(f"{out}/request_log/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -48,14 +49,13 @@ def start_request_log(spark: SparkSession, stream: DataFrame, out: str, checkpoi
 def staged_log(spark: SparkSession, out: str) -> DataFrame:
     """The request log, with the ``batch_id`` that brought each request; empty before any micro-batch."""
     path = f"{out}/request_log"
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
     none = spark.createDataFrame([], "request_id bigint, received_at timestamp, client string, body string")
-    return request_log(parse_requests(spark, none)).withColumn("batch_id", F.lit(0))
+    empty = request_log(parse_requests(spark, none)).select("*", F.lit("").alias("arrived_in"), F.lit(0).alias("batch_id"))
+    return spark.read.schema(empty.schema).parquet(path) if path_exists(spark, path) else empty
 
 
 def logged_requests(spark: SparkSession, out: str) -> DataFrame:
-    return staged_log(spark, out).drop("batch_id")
+    return staged_log(spark, out).drop("arrived_in", "batch_id")
 
 
 def streamed_verdicts(spark: SparkSession, out: str) -> DataFrame:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import as_multiset
 from talentgrid import registry
-from talentgrid.plans.csv_ingest import DeliveryLoad
-from talentgrid.sinks import live_tables as sink
+from talentgrid.plans.csv_ingest import DeliveryLoad, ingest_deliveries
+from talentgrid.sinks.live_tables import LiveTables
+from talentgrid.sources.deliveries import parse_lines
 from talentgrid.sources.requests import parse_requests, request_log
 from talentgrid.sources.tables import read_table
 from talentgrid.streaming import live_tables as live
+from talentgrid.streaming.deliveries import stage_batch
 from test_history import arrivals, day
 
 LINES = "delivery_id bigint, bucket string, object_name string, arrived_at timestamp, line_no int, line string, batch_id int"
@@ -28,7 +33,6 @@ def replayed(stored, load, log, table):
 @pytest.mark.parametrize("folder", ["medium", "odd"])
 def test_streams_leave_what_a_replay_leaves(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    databases = len(spark.catalog.listDatabases())
     load = DeliveryLoad(read_table(spark, folder, "csv_deliveries"))
     log = request_log(parse_requests(spark, read_table(spark, folder, "insert_requests")))
     found = live.run_live_tables_from_streams(spark, folder)
@@ -37,7 +41,6 @@ def test_streams_leave_what_a_replay_leaves(spark, request, folder):
         cols = ["id", "label", "datetime", "department_id", "job_id"][:len(registry.columns(table))]
         rows = found.where(F.col("table_name") == table).select(*cols).collect()
         assert as_multiset(map(tuple, rows)) == as_multiset(expected), table
-    assert len(spark.catalog.listDatabases()) == databases
 
 
 def test_late_input_repeats_and_a_stop_between_tables(spark, small, scratch, monkeypatch):
@@ -62,38 +65,85 @@ def test_late_input_repeats_and_a_stop_between_tables(spark, small, scratch, mon
         return load, load.lines.join(batches, ["delivery_id", "line_no"]), log.join(
             bodies.select("request_id", "batch_id"), "request_id")
 
-    def jobs():
-        return as_multiset(tuple(r) for r in spark.table(f"{database}.jobs").select("id", "job").collect())
-
-    with sink.live_tables(spark, small, scratch) as database:
-        for upto in range(4):
-            load, parsed, log = staged(upto)
-            if upto == 2:  # stop after the first table was written
-                switch, calls = sink._switch, []
-
-                def stopping(*args):
-                    if calls:
-                        raise RuntimeError("stopped")
-                    calls.append(switch(*args))
-
-                monkeypatch.setattr(sink, "_switch", stopping)
-                with pytest.raises(RuntimeError):
-                    sink.publish(spark, database, scratch, parsed, load.verdicts, log)
-                monkeypatch.undo()
-            for _ in range(2):
-                sink.publish(spark, database, scratch, parsed, load.verdicts, log)
-                assert jobs() == as_multiset(replayed(stored, load, log, "jobs")), upto
-        assert jobs() == as_multiset([(8, "h"), (6, "kept"), (4, "d")])
-        assert spark.table(f"{database}.departments").where("id = 9 and department = 'i'").count() == 1
-
-
-def test_stored_part_files_are_not_copied(spark, small, scratch):
-    import os
-
-    folder = f"{scratch}/tables"
-    for table in registry.table_names():
-        read_table(spark, small, table).repartition(2).write.parquet(f"{folder}/{table}.parquet")
-    with sink.live_tables(spark, folder, f"{scratch}/live") as database:
-        assert spark.table(f"{database}.jobs").count() == read_table(spark, small, "jobs").count()
-        assert not os.path.exists(f"{scratch}/live/jobs/stored")
-    assert read_table(spark, folder, "jobs").count() == read_table(spark, small, "jobs").count()
+    def jobs(rows=None):
+        return as_multiset(tuple(r) for r in (rows or tables.tables()["jobs"]).collect())
+
+    tables = LiveTables(spark, scratch).start(small)
+    for upto in range(4):
+        load, parsed, log = staged(upto)
+        before, old = tables.tables()["jobs"], jobs()
+        if upto == 2:  # stop when all tables are written, before they are committed
+            def stopping(version):
+                raise RuntimeError("stopped")
+
+            monkeypatch.setattr(tables, "_commit", stopping)
+            with pytest.raises(RuntimeError):
+                tables.publish(parsed, load.verdicts, log)
+            monkeypatch.undo()
+            assert jobs() == old
+        for _ in range(2):
+            tables.publish(parsed, load.verdicts, log)
+            assert jobs() == as_multiset(replayed(stored, load, log, "jobs")), upto
+        assert jobs(before) == old  # a reader from before the publish keeps what it saw
+        assert tables.newest().number == upto + 1  # a publish without new input commits nothing
+    assert jobs() == as_multiset([(8, "h"), (6, "kept"), (4, "d")])
+    assert tables.tables()["departments"].where("id = 9 and department = 'i'").count() == 1
+
+    # the first months' files are replaced; only the object that wrote them removes them, after the grace period
+    assert tables.remove_unused(dt.timedelta(hours=1)) == []
+    unused = tables.unused_parts(dt.timedelta(0))
+    assert unused and LiveTables(spark, scratch).remove_unused(dt.timedelta(0)) == []
+    assert tables.remove_unused(dt.timedelta(0)) == unused and not any(os.path.exists(p) for p in unused)
+    assert jobs() == as_multiset([(8, "h"), (6, "kept"), (4, "d")])
+
+
+def test_loads_are_appended_once_and_go_with_a_later_replace(spark, small, scratch):
+    deliveries = read_table(spark, small, "csv_deliveries")
+    tables = LiveTables(spark, f"{scratch}/live").start(small)
+    load = DeliveryLoad(deliveries)
+    expected = {t: read_table(spark, small, t).unionByName(load.rows(t).select(*registry.columns(t)))
+                for t in registry.table_names()}
+    for attempt in range(2):  # the retry writes to a new folder
+        ingest_deliveries(spark, deliveries, f"{scratch}/run{attempt}", live=tables, load="morning")
+        for table, rows in tables.tables().items():
+            assert as_multiset(map(tuple, rows.collect())) == as_multiset(map(tuple, expected[table].collect())), table
+
+    # made-up request that replaces all jobs; the load's jobs go, and a retry doesn't bring them back
+    body = '{"table": "jobs", "mode": "replace", "values": [{"id": 1, "job": "only"}]}'
+    asked = spark.createDataFrame([(1, day(5), "c", body)], REQUESTS.removesuffix(", batch_id int"))
+    tables.publish(log=request_log(parse_requests(spark, asked)).withColumn("batch_id", F.lit(0)))
+    ingest_deliveries(spark, deliveries, f"{scratch}/run2", live=tables, load="morning")
+    found = tables.tables()
+    assert [tuple(r) for r in found["jobs"].collect()] == [(1, "only")]
+    assert found["departments"].count() == expected["departments"].count()
+
+
+def test_a_publish_reads_only_months_that_new_batches_touch(spark, small, scratch):
+    # made-up lines: the second batch completes a delivery of March; January's staged lines can't be read by then
+    lines = [(1, day(0), 1, "1,jan", 0), (2, day(70), 1, "2,mar", 0), (2, day(70), 2, "3,mar", 1)]
+    out, tables = f"{scratch}/out", LiveTables(spark, f"{scratch}/live").start(small)
+    for batch in range(2):
+        new = spark.createDataFrame([(i, "in", "jobs.csv", at, n, text) for i, at, n, text, b in lines if b == batch],
+                                    LINES.removesuffix(", batch_id int"))
+        stage_batch(parse_lines(new), out, batch)
+        if batch:
+            january = f"{out}/lines/batch_id=0/arrived_in={day(0):%Y-%m}"
+            for name in os.listdir(january):
+                if name.endswith(".parquet"):
+                    with open(f"{january}/{name}", "wb") as file:
+                        file.write(b"unreadable")
+        live.publish_arrivals(spark, out, tables)
+    added = tables.tables()["jobs"].exceptAll(read_table(spark, small, "jobs"))
+    assert sorted(map(tuple, added.collect())) == [(1, "jan"), (2, "mar"), (3, "mar")]
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_stored_rows_are_not_copied(spark, small, scratch, as_folder):
+    folder = small
+    if as_folder:
+        folder = f"{scratch}/tables"
+        for table in registry.table_names():
+            read_table(spark, small, table).repartition(2).write.parquet(f"{folder}/{table}.parquet")
+    tables = LiveTables(spark, f"{scratch}/live").start(folder)
+    assert tables.tables()["jobs"].count() == read_table(spark, small, "jobs").count()
+    assert os.listdir(f"{scratch}/live") == ["versions"]
