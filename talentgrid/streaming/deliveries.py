@@ -127,15 +127,20 @@ def _partials(spark: SparkSession, out: str, name: str) -> DataFrame:
     return spark.read.schema(empty.schema).parquet(path) if path_exists(spark, path) else empty
 
 
+def delivery_partials(spark: SparkSession, out: str) -> DataFrame:
+    """What each micro-batch brought of each delivery: lines, bad lines and months."""
+    return _partials(spark, out, "delivery_partials")
+
+
 def delivery_months(spark: SparkSession, out: str) -> DataFrame:
     """The months in which each delivery has lines, per table and micro-batch."""
-    partials = _partials(spark, out, "delivery_partials")
+    partials = delivery_partials(spark, out)
     return partials.select("delivery_id", "table_name", F.explode("months").alias("arrived_in"), "batch_id")
 
 
 def streamed_verdicts(spark: SparkSession, out: str) -> DataFrame:
     """One verdict per delivery seen by the stream, judged on all its lines so far."""
-    per = _partials(spark, out, "delivery_partials").groupBy("delivery_id").agg(
+    per = delivery_partials(spark, out).groupBy("delivery_id").agg(
         F.any_value("object_name").alias("object_name"),
         F.max("table_name").alias("table_name"),
         F.sum("nonblank").alias("_rows"),
