@@ -17,8 +17,10 @@ in one class by then are open. Of two open texts that are alike, the rarest runs
 hold a common one. For each such run, a text is compared with the
 `NEIGHBOURS` texts that were changed least, by the weight of their rarer runs: all
 texts for most runs, and the closest to the common origin in a large group of
-copies. So the work grows with the number of texts, not with the square of a
-group, and texts that only share a long passage aren't compared with each other.
+copies. That joins large groups without pairing all their texts. What is still
+open then is compared in full: all texts of different classes that share a more
+frequent run and can reach the threshold. So no link is lost, and texts that only
+share a long passage aren't compared with each other.
 
 Equal texts are one text throughout, so copies cost nothing extra. Texts
 without words are alike to none; texts shorter than a run are alike only to
@@ -33,7 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentgrid.llm.bitmaps import maybe_in, value_bitmap
@@ -49,6 +51,7 @@ BAND_SAMPLES = 4
 LEAST_WEIGHT = 0.9
 NEIGHBOURS = 16
 RECENT_RUNS = 16
+BLOCK = 512
 COUNTERS = 1 << 16
 
 _SLICE_BYTES = 1 << 18
@@ -251,28 +254,60 @@ def rarest_runs(sets: DataFrame, weights: np.ndarray, similarity: float) -> Data
     return sets.mapInArrow(first, "id long, element long, whole double, rest double")
 
 
-def neighbour_pairs(texts: DataFrame, sets: DataFrame, weights: np.ndarray, similarity: float, neighbours: int = NEIGHBOURS) -> DataFrame:
+def recent_runs(sets: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest runs, each with the text's `RECENT_RUNS` runs before it (`recent`)."""
+    before = Window.partitionBy("id").orderBy(F.col("rest").desc()).rowsBetween(-RECENT_RUNS, -1)
+    return staged(rarest_runs(sets, weights, similarity).withColumn("recent", F.collect_list("element").over(before)), "rarest_runs")
+
+
+def _within_reach(similarity: float) -> Column:
+    """Whether two texts can reach the similarity if they have no rarer run in common."""
+    return F.least("rest", "other_rest") * (1 + similarity) >= (F.col("whole") + F.col("other_whole")) * similarity - 1e-6
+
+
+def neighbour_pairs(texts: DataFrame, runs: DataFrame, similarity: float, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Pairs `a` > `b` of different classes that share a rare run and can reach the similarity.
 
     Every text is paired with the `neighbours` texts that hold the least besides
-    the run and what is more common, which is all of them for most runs. Copies of
-    one text that are alike are also like the copy that was changed least. Texts
-    that are alike share many runs. A pair is passed over where one of the text's
-    `RECENT_RUNS` runs before has brought it up already.
+    the run and what is more common, which is all of them for most runs;
+    `crowded_pairs` has the others. Copies of one text that are alike are also like
+    the copy that was changed least. Texts that are alike share many runs. A pair is
+    passed over where one of the text's recent runs has brought it up already.
     """
     rare_first = Window.partitionBy("id").orderBy(F.col("rest").desc())
-    runs = rarest_runs(sets, weights, similarity).join(texts.select(F.col("doc_id").alias("id"), "class_id"), "id")
-    runs = staged(runs.withColumn("recent", F.collect_list("element").over(rare_first.rowsBetween(-RECENT_RUNS, -1))), "rarest_runs")
+    runs = runs.join(texts.select(F.col("doc_id").alias("id"), "class_id"), "id")
     least_changed = Window.partitionBy("element").orderBy((F.col("rest") / F.col("whole")).desc(), "id")
     near = runs.withColumn("place", F.row_number().over(least_changed)).where(F.col("place") <= neighbours).select(
         "element", F.col("id").alias("other"), F.col("class_id").alias("of"), F.col("whole").alias("other_whole"), F.col("rest").alias("other_rest"),
         F.lag("element", 1, -1).over(rare_first).alias("last_near"))
-    within_reach = F.least("rest", "other_rest") * (1 + similarity) >= (F.col("whole") + F.col("other_whole")) * similarity - 1e-6
     new = ~F.array_contains("recent", F.col("last_near"))
-    pairs = runs.join(near, "element").where((F.col("class_id") != F.col("of")) & within_reach & new)
+    pairs = runs.join(near, "element").where((F.col("class_id") != F.col("of")) & _within_reach(similarity) & new)
     return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
 
 
+def crowded_pairs(texts: DataFrame, runs: DataFrame, similarity: float, neighbours: int = NEIGHBOURS, block: int = BLOCK) -> DataFrame:
+    """All pairs `a` > `b` of different classes that can reach the similarity and share a run of more than `neighbours` texts.
+
+    `runs` are those that `neighbour_pairs` was given. The holders of a run are dealt
+    into blocks of about `block` texts, and every two blocks meet on their own, so
+    that a frequent run is the work of many tasks.
+    """
+    crowded = runs.groupBy("element").agg(F.count("*").alias("holders")).where(F.col("holders") > neighbours).select("element")
+    held = runs.join(texts.select(F.col("doc_id").alias("id"), "class_id"), "id").join(crowded, "element", "left_semi")
+    mixed_runs = held.groupBy("element").agg(
+        F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
+    ).where("low < high").select("element", "blocks")
+    held = held.join(mixed_runs, "element").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    one = held.select("element", "id", "class_id", "whole", "rest", "recent", F.col("own").alias("row"), F.explode(every).alias("column"))
+    other = held.select("element", F.col("id").alias("other"), F.col("class_id").alias("of"), F.col("whole").alias("other_whole"),
+                        F.col("rest").alias("other_rest"), F.col("recent").alias("other_recent"), F.explode(every).alias("row"), F.col("own").alias("column"))
+    new = ~F.arrays_overlap("recent", "other_recent")
+    pairs = one.join(other, ["element", "row", "column"]).where(
+        (F.col("id") > F.col("other")) & (F.col("class_id") != F.col("of")) & _within_reach(similarity) & new)
+    return pairs.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+
+
 def similar_pairs(docs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """Links `a`, `b` that join all texts which share a band and reach the similarity, directly or through others."""
 
@@ -285,7 +320,12 @@ def similar_pairs(docs: DataFrame, texts: DataFrame, weights: np.ndarray, simila
     if unsettled.isEmpty():
         return links
     sets = run_sets(docs, unsettled.select("doc_id"))
-    return links.unionAll(linked(sets, staged(neighbour_pairs(unsettled, sets, weights, similarity), "candidate_pairs")))
+    runs = recent_runs(sets, weights, similarity)
+    links = links.unionAll(linked(sets, staged(neighbour_pairs(unsettled, runs, similarity), "candidate_pairs")))
+    unsettled = open_texts(texts, links)
+    if unsettled.isEmpty():
+        return links
+    return links.unionAll(linked(sets, staged(crowded_pairs(unsettled, runs, similarity), "candidate_pairs")))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -7,7 +7,8 @@ from collections import Counter
 
 import pytest
 
-from talentgrid.llm.near_duplicates import near_duplicate_classes
+from talentgrid.llm.components import linked_classes
+from talentgrid.llm.near_duplicates import SIMILARITY, element_weights, near_duplicate_classes, similar_pairs
 
 
 def runs(text: str) -> Counter:
@@ -59,3 +60,23 @@ def test_links_equal_those_of_all_pairs(spark, group):
         low, high = sorted((lowest[a], lowest[b]))
         lowest = [low if x == high else x for x in lowest]
     assert len(set(classes.values())) >= 0.95 * len(set(lowest))
+
+
+def test_alike_texts_are_linked_among_many_holders_of_all_their_runs(spark):
+    """Made-up texts of ten passages out of twenty; those that are edited are never the least changed with a passage."""
+    pick = random.Random(4)
+    passages = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(20)]
+
+    def text(chosen: list[int], edit: str = "") -> str:
+        return " and so it goes ".join([passages[i] for i in chosen] + [edit] * bool(edit))
+
+    texts = [text(sorted(pick.sample(range(20), 10))) for _ in range(300)]
+    for i in range(40):
+        chosen = sorted(pick.sample(range(20), 10))
+        texts += [text(chosen, f"e{i}x f{i}x g{i}x"), text(chosen, f"e{i}y f{i}y g{i}y")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one_bucket = spark.createDataFrame([(i, [1]) for i in range(len(texts))], "doc_id long, bands array<long>")
+    links = similar_pairs(docs, one_bucket, element_weights(docs), SIMILARITY)
+    classes = {r.member: r.class_id for r in linked_classes(links).collect()}
+    alike = all_links(texts)
+    assert len(alike) >= 40 and all(classes.get(a, a) == classes.get(b, b) for a, b in alike)
