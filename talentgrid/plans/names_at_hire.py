@@ -33,15 +33,18 @@ def _labels_at(hires: DataFrame, periods: DataFrame, key: str, label: str) -> Da
         F.col("id").alias(key), at.alias("_at"), F.col("label").alias(label))
 
 
-def hires_with_names_at_hire(hires: DataFrame, periods: DataFrame) -> DataFrame:
+def hires_with_names_at_hire(hires: DataFrame, periods: DataFrame, folder: str | None = None) -> DataFrame:
     """Every hire, unchanged, with `department` and `job` as its ids were called at its time.
 
     `periods` are those of `dimension_history`. A name is null if the id had none
     then or the hire has no time. Times are taken as UTC; one that can't be read
-    fails the job.
+    fails the job. If a folder is named, the hires are written there with their
+    times, so that each is read from text once and not for every join.
     """
     written = F.concat(hire_time("datetime").cast("string"), F.lit("Z"))  # with a zone, the session's plays no part
     named = hires.withColumn("_at", F.unix_micros(written.cast("timestamp")))
+    if folder:
+        named = write_parquet(hires.sparkSession, named, folder)
     for table, key in (("departments", "department_id"), ("jobs", "job_id")):
         known = periods.where(F.col("table_name") == table)
         label = registry.label_column(table)
@@ -54,4 +57,4 @@ def run_hires_with_names_at_hire(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "hires_with_names_at_hire")
     load = DeliveryLoad(read_table(spark, folder, "csv_deliveries"), f"{root}/parsed_lines")
     periods = write_parquet(spark, dimension_history(load, written_log(spark, folder)), f"{root}/periods")
-    return hires_with_names_at_hire(read_table(spark, folder, "hired_employees"), periods)
+    return hires_with_names_at_hire(read_table(spark, folder, "hired_employees"), periods, f"{root}/timed_hires")

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 
 from compare import as_multiset
-from talentgrid.plans.names_at_hire import hires_with_names_at_hire
+from talentgrid.plans.names_at_hire import hires_with_names_at_hire, run_hires_with_names_at_hire
+from talentgrid.sources.tables import read_table
 
 HIRE = "id bigint, name string, datetime string, department_id bigint, job_id bigint"
 PERIOD = "table_name string, id bigint, label string, valid_from timestamp, valid_to timestamp"
@@ -61,3 +62,9 @@ def test_no_hires_and_no_periods(spark):
     assert hires_with_names_at_hire(none, never).count() == 0
     one = spark.createDataFrame([(1, "A", "2021-03-01", 1, 1)], HIRE)
     assert as_multiset(hires_with_names_at_hire(one, never).collect()) == Counter([(1, "A", "2021-03-01", 1, 1, None, None)])
+
+
+def test_hire_times_are_read_from_text_once(spark, small):
+    named = run_hires_with_names_at_hire(spark, small)
+    assert not any("hired_employees.parquet" in path for path in named.inputFiles())
+    assert named.count() == read_table(spark, small, "hired_employees").count()
