@@ -134,6 +134,15 @@ def test_repeated_text_equals_brute_force(spark, largest_group):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(own), len(out), sum(i - 1 not in out for i in out))
 
 
+def test_repeats_a_little_longer_than_any_length_are_found(spark):
+    pick = random.Random(8)
+    own = ["".join(pick.choices("abcdefgh", k=200)) for _ in range(4)]
+    shared = "".join(pick.choices("ijklmnop", k=52))
+    docs = spark.createDataFrame([(0, own[0] + shared + own[1]), (1, own[2] + shared + own[3])], "doc_id long, text string")
+    found = repeated_text.remove_repeated_text(docs, 50).collect()
+    assert sorted((r.doc_id, r.n_removed, r.n_spans) for r in found) == [(0, 52, 1), (1, 52, 1)]
+
+
 def test_benchmark_items_are_found_after_edits(spark):
     pick = random.Random(3)
     items = [(i, " ".join(made_up_words(pick, 30))) for i in range(10)] + [(10, None), (11, "too short")]
