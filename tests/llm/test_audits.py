@@ -134,6 +134,13 @@ def test_source_divergence_equals_plain_sums(docs, rows, min_docs, most_terms):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_shares_are_exact_for_counts_of_any_size(spark):
+    counts = [0, 7, 8_999_999_999, 9_000_000_000, 10**15 + 1]
+    rows = spark.createDataFrame([(n, 3 * n + 1, 5) for n in counts], "n long, total long, kept long")
+    found = {r.n: r.p for r in rows.select("n", source_divergence.share("n", "total", "kept").alias("p")).collect()}
+    assert found == {n: 1 + 10**9 * (n + 2) // (3 * n + 11) for n in counts}
+
+
 def test_source_divergence_over_small_blocks_and_no_rows(spark, docs):
     assert source_divergence.source_divergence(docs.limit(0)).count() == 0
     groups = spark.createDataFrame([("en", "a", 30, 4), ("en", "b", 8, 4)], "lang string, source string, total long, kept long")
