@@ -134,6 +134,15 @@ def test_source_divergence_equals_plain_sums(docs, rows, min_docs, most_terms):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_terms_are_listed_once_for_many_documents_of_a_source(spark):
+    texts = [("en", "a", "And or and")] * 40 + [("en", "b", "or")] * 2 + [("en", "b", None), ("", "c", "7")]
+    docs = spark.createDataFrame(texts, "lang string, source string, text string").coalesce(1)
+    found = {(r.lang, r.source): r for r in source_divergence.document_terms(docs, 50).collect()}
+    assert {key: dict(zip(r.terms, r.counts)) for key, r in found.items() if key[1]} == {
+        ("en", "a"): {"en and": 80, "en or": 40}, ("en", "b"): {"en or": 2}, ("", "c"): {}}
+    assert found["en", None].terms == ["en or", "en and"] and found["en", None].counts == [2] * 40 + [1] * 2 + [0] * 8
+
+
 def test_shares_are_exact_for_counts_of_any_size(spark):
     counts = [0, 7, 8_999_999_999, 9_000_000_000, 10**15 + 1]
     rows = spark.createDataFrame([(n, 3 * n + 1, 5) for n in counts], "n long, total long, kept long")
