hires_with_names_at_hire: look up the names of each key once

Symptom: The job went through its hires again and again: 18.4 million rows read for 2.6 million hires.
Evidence: The plan took the hire times for job names from the result of the department join, so that join ran three times. Each search for the period start also scanned and grouped its points twice, because a null filter that Spark added on one side only kept it from reusing the shuffle.
Fix: Both keys take their times from the hires themselves. The search drops null keys and times before it splits, so both halves read one shuffle.
Effect: at 1 GB of input CPU 1841 -> 1619 s, shuffle 6.19 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.69 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 8805 -> 6084 s, shuffle 37.65 -> 28.51 GB, spill 0.00 -> 0.00 GB, read 20.37 -> 16.05 GB, longest task 60 -> 59 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1828 -> 1444 s, shuffle 6.06 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.65 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -18,6 +18,9 @@ def next_marks(points: DataFrame, marks: DataFrame, keys: list[str], at: str, ou
     both = points.select(*keys, at, F.lit(None).cast("bigint").alias("_mark")).unionByName(
         marks.select(*keys, at, F.col(at).alias("_mark")))
     instants = both.groupBy(*keys, at).agg(F.max("_mark").alias("_mark")).withColumn("_day", F.floor(F.col(at) / DAY))
+    # A null key or time finds no day below. Dropped here, it leaves both uses of the instants the same shuffle.
+    for column in (*keys, "_day"):
+        instants = instants.where(F.col(column).isNotNull())
     later = Window.orderBy(F.col(at).desc()).rowsBetween(Window.unboundedPreceding, -1)
     same_day = instants.withColumn("_same_day", F.min("_mark").over(later.partitionBy(*keys, "_day")))
     days = instants.groupBy(*keys, "_day").agg(F.min("_mark").alias("_first"))

@@ -42,13 +42,14 @@ def hires_with_names_at_hire(hires: DataFrame, periods: DataFrame, folder: str |
     times, so that each is read from text once and not for every join.
     """
     written = F.concat(hire_time("datetime").cast("string"), F.lit("Z"))  # with a zone, the session's plays no part
-    named = hires.withColumn("_at", F.unix_micros(written.cast("timestamp")))
+    timed = hires.withColumn("_at", F.unix_micros(written.cast("timestamp")))
     if folder:
-        named = write_parquet(hires.sparkSession, named, folder)
+        timed = write_parquet(hires.sparkSession, timed, folder)
+    named = timed
     for table, key in (("departments", "department_id"), ("jobs", "job_id")):
         known = periods.where(F.col("table_name") == table)
         label = registry.label_column(table)
-        named = named.join(_labels_at(named, known, key, label), [key, "_at"], "left")
+        named = named.join(_labels_at(timed, known, key, label), [key, "_at"], "left")
     return named.select(*registry.columns("hired_employees"), "department", "job")
 
 

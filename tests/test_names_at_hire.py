@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from compare import as_multiset
+from talentgrid.operators.next_mark import DAY, next_marks
 from talentgrid.plans.names_at_hire import hires_with_names_at_hire, run_hires_with_names_at_hire
 from talentgrid.sources.tables import read_table
 
@@ -68,3 +69,20 @@ def test_hire_times_are_read_from_text_once(spark, small):
     named = run_hires_with_names_at_hire(spark, small)
     assert not any("hired_employees.parquet" in path for path in named.inputFiles())
     assert named.count() == read_table(spark, small, "hired_employees").count()
+
+
+def test_names_of_one_key_are_not_looked_up_again_for_the_other(spark):
+    named = hires_with_names_at_hire(spark.createDataFrame([(1, "A", "2021-03-01", 1, 1)], HIRE), spark.createDataFrame(PERIODS, PERIOD))
+    plan = named._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 6  # for each key: days to later days, hires' times to periods, names to hires
+
+
+def test_next_marks_gather_points_once_and_leave_out_nulls(spark):
+    points = [(k, at) for k in (1, 2, None) for at in (0, 5, 5, DAY + 1, 3 * DAY, None)]
+    marks = [(1, 5), (1, 2 * DAY), (1, None), (2, DAY), (None, 7), (3, 1)]
+    shape = "id bigint, at bigint"
+    found = next_marks(spark.createDataFrame(points, shape), spark.createDataFrame(marks, shape), ["id"], "at", "next")
+    expected = {(k, at): min((m for i, m in marks if i == k and m is not None and m > at), default=None)
+                for k, at in points + marks if k is not None and at is not None}
+    assert as_multiset(found.collect()) == Counter((*point, mark) for point, mark in expected.items())
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
