@@ -12,10 +12,10 @@ telling words. These are its rarest words, so many that a passage without any
 of them has too few of the item's words to reach the wanted similarity. No copy
 is lost by that.
 
-Only a bitmap of fixed size is sent to all executors; the benchmark may have any
-size. Case doesn't matter. Null and empty texts and items shorter than four
-words match nothing. Repeated rows give one result row per document and item.
-An empty table gives an empty result.
+Only two bitmaps of bounded size are sent to all executors; the benchmark may
+have any size. Case doesn't matter. Null and empty texts and items shorter than
+four words match nothing. Repeated rows give one result row per document and
+item. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from talentgrid.sources.tables import read_table
 RUN_WORDS = 4
 STOCK_ITEMS = 8
 SIMILARITY = 0.5
+UPPER_HALF = np.uint64(32)
 
 
 def short_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -61,11 +62,13 @@ def item_runs(items: DataFrame) -> DataFrame:
         hashed, "item_id long, item_words array<int>, runs array<long>")
 
 
-def passages(docs: DataFrame, flags: np.ndarray, reach: int) -> DataFrame:
+def passages(docs: DataFrame, flags: np.ndarray, reach: int, upper_flags: np.ndarray) -> DataFrame:
     """Stretches of documents around flagged runs, with `reach` more words on both sides.
 
     Flagged runs at most `reach` words apart share a passage. `first_word` is
-    the place of its first word in the document.
+    the place of its first word in the document. Most flags in long texts are
+    set by chance, so a passage is kept only if `upper_flags`, made from the
+    upper halves of the items' runs, has one of its runs too.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +84,11 @@ def passages(docs: DataFrame, flags: np.ndarray, reach: int) -> DataFrame:
                 owner = np.searchsorted(words.first, at, "right") - 1
                 opens = np.flatnonzero(np.append(True, (np.diff(at) > reach) | (np.diff(owner) > 0)))
                 closes = np.append(opens[1:], len(at))
+                known = maybe_in(upper_flags, runs >> UPPER_HALF)
+                held = np.logical_or.reduceat(known, opens)
+                if not held.any():
+                    continue
+                opens, closes = opens[held], closes[held]
                 text, short = owner[opens], short_hashes(hashes)
                 low = np.maximum(at[opens] - reach, words.first[text])
                 high = np.minimum(at[closes - 1] + RUN_WORDS + reach, words.first[text + 1])
@@ -88,7 +96,7 @@ def passages(docs: DataFrame, flags: np.ndarray, reach: int) -> DataFrame:
                     "doc_id": part.column("doc_id").take(pa.array(text)),
                     "first_word": low - words.first[text],
                     "words": pa.array([short[a:b] for a, b in zip(low, high)], pa.list_(pa.int32())),
-                    "runs": pa.array([np.unique(runs[a:b]).view(np.int64) for a, b in zip(opens, closes)], pa.list_(pa.int64())),
+                    "runs": pa.array([np.unique(runs[a:b][known[a:b]]).view(np.int64) for a, b in zip(opens, closes)], pa.list_(pa.int64())),
                 })
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -168,7 +176,9 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, similarity: float
     """
     known = staged(item_runs(items).where("size(runs) > 0"), "benchmark_runs")
     reach = known.agg(F.max(F.size("item_words"))).first()[0] or 0
-    found = staged(passages(docs, value_bitmap(known.select(F.explode("runs"))), reach), "benchmark_passages")
+    runs = known.select(F.explode("runs").alias("run"))
+    upper = runs.select(F.shiftrightunsigned("run", int(UPPER_HALF)).alias("upper"))
+    found = staged(passages(docs, value_bitmap(runs), reach, value_bitmap(upper, bits_per_value=256)), "benchmark_passages")
 
     pairs = shared_runs(found, known, similarity)
     texts = pairs.join(found.select("doc_id", "first_word", "words"), ["doc_id", "first_word"])

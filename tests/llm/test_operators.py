@@ -9,10 +9,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from talentgrid.llm import chat, decontamination, mixing, near_duplicates, page_text, quality, repeated_text, sharding, token_counts, warc
+from talentgrid.llm.bitmaps import value_bitmap
 from talentgrid.llm.components import linked_classes
 
 DOCS = "doc_id long, text string, source string, slot int, shard string, bucket int"
@@ -177,6 +179,21 @@ def test_edited_items_are_found_beside_whole_copies(spark):
         {(0, 0): 1, (1, 0): 19 / 22} | {(10 * i + k, i): 1 - k / 4 for i in range(1, 21) for k in (0, 1)})
 
 
+def test_passages_flagged_by_chance_are_left_out(spark):
+    pick = random.Random(8)
+    item = made_up_words(pick, 30)
+    texts = [[*made_up_words(pick, 50), *item, *made_up_words(pick, 50)], *(made_up_words(pick, 200) for _ in range(20))]
+    docs = spark.createDataFrame([*enumerate(map(" ".join, texts)), (30, None), (31, "")], "doc_id long, text string")
+    runs = decontamination.item_runs(spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).select(F.explode("runs").alias("run"))
+    upper = value_bitmap(runs.select(F.shiftrightunsigned("run", 32).alias("upper")), bits_per_value=256)
+    everywhere = np.full(8192, 255, np.uint8)
+    every = {r.doc_id: r for r in decontamination.passages(docs, everywhere, 30, everywhere).collect()}
+    kept = decontamination.passages(docs, everywhere, 30, upper).collect()
+    assert len(every) == 21 and [r.doc_id for r in kept] == [0]
+    assert (kept[0].first_word, kept[0].words) == (every[0].first_word, every[0].words)  # kept ones keep their extent
+    assert set(kept[0].runs) == {r.run for r in runs.collect()}
+
+
 def test_shards_hold_equal_parts_of_the_table(docs):
     owners = Counter(sharding.fill_table([f"n{i}" for i in range(10)], 1009))
     assert set(owners.values()) <= {100, 101}
