archive_pages: hand over records in batches, not one by one

Symptom: Archiving pages and reading them back took 260 CPU seconds a GB, 193 of them in Python.
Evidence: Each record went between Python and Spark in a record batch of its own. In a profile of the reader, building those one-row batches took 0.58 of 1.59 seconds, while unpacking took 0.21.
Fix: Records are gathered into batches of about 256 KB, both when archives are written and when they are read. A long record still closes its batch at once, so little is held beside it. The records and the result stay as they were.
Effect: at 0.6 GB of input CPU 251 -> 188 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 74 -> 74 MB; at 6 GB of input CPU 1084 -> 723 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.92 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 74 -> 74 MB; with hot keys, at 0.6 GB of input CPU 196 -> 154 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 74 -> 74 MB.

@@ -33,6 +33,7 @@ from talentgrid.sources.tables import read_table
 
 MEMBER_BYTES = 8 << 20
 CHUNK_BYTES = 4096
+BATCH_BYTES = 256 << 10
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -73,14 +74,30 @@ def gzip_members(record: bytes) -> bytes:
     return b"".join(parts)
 
 
+def batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in record batches of about `BATCH_BYTES`; the last column holds the long values, the others 1 KiB or so."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 1024 + len(row[-1])
+        if size >= BATCH_BYTES:
+            yield pa.record_batch(list(map(pa.array, zip(*held), schema.types)), schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(map(pa.array, zip(*held), schema.types)), schema=schema)
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     """Write `page_id`, `url` and `html` of all pages to compressed archives in a new folder."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
         for batch in batches:
             for page_id, url, html, refers_to in zip(*batch.columns):
                 record = page_record(page_id.as_py(), url.as_py(), (html.as_py() or "").encode(), refers_to.as_py())
-                yield pa.record_batch({"member": pa.array([gzip_members(record)[:-1]], pa.binary())})
+                yield (gzip_members(record)[:-1],)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batched(members(batches), pa.schema({"member": pa.binary()}))
 
     payload = F.coalesce("html", F.lit(""))
     digests = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.sha1(payload).alias("sha1"))
@@ -202,16 +219,17 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     HTTP header). One archive is read by one task.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for path, content in zip(*batch.columns):
+                archive = path.as_py()
                 for start, end, headers, block in read_records(content.as_py()):
                     http = headers and headers.get("content-type", "").startswith("application/http")
-                    yield pa.record_batch({
-                        "archive": pa.array([path.as_py()]), "start": pa.array([start], pa.int64()), "end": pa.array([end], pa.int64()),
-                        "headers": pa.array([headers and list(headers.items())], pa.map_(pa.string(), pa.string())),
-                        "payload": pa.array([block.partition(_END)[2] if http else block], pa.binary()),
-                    })
+                    yield archive, start, end, headers and list(headers.items()), block.partition(_END)[2] if http else block
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batched(records(batches), pa.schema({
+            "archive": pa.string(), "start": pa.int64(), "end": pa.int64(), "headers": pa.map_(pa.string(), pa.string()), "payload": pa.binary()}))
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return files.mapInArrow(read, "archive string, start long, end long, headers map<string,string>, payload binary")

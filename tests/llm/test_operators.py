@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,6 +206,17 @@ def test_shards_hold_equal_parts_of_the_table(docs):
         sharding.fill_table(["a"], 1000)
 
 
+def test_short_records_share_a_batch():
+    lengths = [0] * 500 + [5000] * 200 + [3 * warc.BATCH_BYTES, 1]
+    rows = [(i, b"x" * n) for i, n in enumerate(lengths)]
+    schema = pa.schema({"place": pa.int64(), "payload": pa.binary()})
+    batches = list(warc.batched(iter(rows), schema))
+    assert [(r["place"], r["payload"]) for batch in batches for r in batch.to_pylist()] == rows
+    assert len(batches) < 10 and max(batch.num_rows for batch in batches) <= warc.BATCH_BYTES // 1024
+    assert all(batch.slice(0, batch.num_rows - 1).nbytes < warc.BATCH_BYTES for batch in batches)  # only the last row may go beyond
+    assert list(warc.batched(iter([]), schema)) == []
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "x y", None), (4, "", ""), (5, "u", "WARC/1.1\r\n\r\n" * 9), (6, "v", "z" * (9 << 20))]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archives")
